@@ -63,28 +63,33 @@ def role_lines(lines: DataFrame, role: str) -> DataFrame:
 
 
 def _prepared(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (after CR and leading-marker removal) and ``f`` (the fields);
-    lines that are empty after dropping the carriage return are skipped."""
+    """Add ``empty`` (nothing left after dropping the carriage return) and ``f``,
+    the fields after dropping one leading tab or separator."""
     body = drop_trailing_cr("line")
-    return (lines.where(body != "")
+    return (lines.withColumn("empty", body == "")
             .withColumn("f", split_fields(drop_leading_marker(body, FIELD_SEP), FIELD_SEP)))
 
 
-def parsed_play_lines(lines: DataFrame) -> DataFrame:
-    """Latest play lines with their parse: ``KEY, line, loaded_at, user_id, song_id,
-    play_count, valid``.
+def parse_play_fields(lines: DataFrame) -> DataFrame:
+    """Parse play lines as they come: ``KEY, line, loaded_at, user_id, song_id,
+    play_count, valid, empty``.
 
     A valid line has exactly three fields, two non-empty ids and an integer count
     (optional sign, ASCII digits, padding spaces, 64-bit range).  Ids keep every
-    other character, quotes included.
+    other character, quotes included.  Works on a stream as well as a table.
     """
     count = strict_long(field("f", 2))
-    valid = ((F.size("f") == 3) & (field("f", 0) != "") & (field("f", 1) != "")
-             & count.isNotNull())
-    return (_prepared(role_lines(lines, "plays"))
+    valid = (~F.col("empty") & (F.size("f") == 3) & (field("f", 0) != "")
+             & (field("f", 1) != "") & count.isNotNull())
+    return (_prepared(lines)
             .select(*KEY, "line", "loaded_at",
                     field("f", 0).alias("user_id"), field("f", 1).alias("song_id"),
-                    count.alias("play_count"), valid.alias("valid")))
+                    count.alias("play_count"), valid.alias("valid"), "empty"))
+
+
+def parsed_play_lines(lines: DataFrame) -> DataFrame:
+    """Latest version of every non-empty play line with its parse."""
+    return parse_play_fields(role_lines(lines, "plays")).where(~F.col("empty"))
 
 
 def parse_play_lines(lines: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def parsed_track_tag_lines(lines: DataFrame) -> DataFrame:
     """Latest tag lines: the track id (first field, must be non-empty) and the rest."""
     valid = (F.size("f") >= 1) & (field("f", 0) != "")
     tags = F.slice("f", 2, F.greatest(F.size("f") - 1, F.lit(0)))
-    return (_prepared(role_lines(lines, "tracktags"))
+    return (_prepared(role_lines(lines, "tracktags")).where(~F.col("empty"))
             .select(*KEY, "line", field("f", 0).alias("track_id"), tags.alias("tags"),
                     valid.alias("valid")))
 
@@ -120,7 +125,7 @@ def quarantine_track_tag_lines(lines: DataFrame) -> DataFrame:
 def parsed_track_map_lines(lines: DataFrame) -> DataFrame:
     """Latest map lines: valid with exactly two non-empty fields."""
     valid = (F.size("f") == 2) & (field("f", 0) != "") & (field("f", 1) != "")
-    return (_prepared(role_lines(lines, "trackmap"))
+    return (_prepared(role_lines(lines, "trackmap")).where(~F.col("empty"))
             .select(*KEY, "line", field("f", 0).alias("track_id"),
                     field("f", 1).alias("song_id"), valid.alias("valid")))
 
