@@ -14,11 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneflow.functions.lists import head
 from tuneflow.operators.aggregations import user_tag_counts as count_user_tags
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.joins import user_tags as attach_user_tags
-from tuneflow.operators.ranking import top_k
 from tuneflow.plans import recommend as rec
 from tuneflow.session import new_run_dir
 from tuneflow.sources.tables import distinct_targets, load_listening, valid_listens
@@ -360,13 +358,31 @@ def run_report(listens: DataFrame, targets: DataFrame, stages: dict[str, DataFra
                                         for n in names])
 
 
-__all__ = [
-    "candidate_tag_bag", "candidate_tag_scores", "co_listener_overlap",
-    "neighbour_candidate_songs", "neighbourhood_tag_vocabulary",
-    "neighbourhood_vocabulary_from_plays", "neighbours_excluding_self",
-    "recommend_all_listeners", "recommend_excluding_heard", "recommend_for_targets",
-    "remap_track_tags", "run_report", "seed_co_listeners", "similar_users",
-    "target_run_report", "target_seed_songs", "top_k", "top_neighbours",
-    "top_recommendations", "user_tag_counts", "user_tag_lists", "vocabulary_from_plays",
-    "head",
-]
+
+
+WRITE_RECOMMENDATION_LINES_SQL = _with(*_UP_TO_RECS) + """
+SELECT target_id || '    ' || song_id || '    ' || CAST(score AS VARCHAR) AS line FROM recs"""
+
+WRITE_SONG_TAG_LINES_SQL = _with(_SONG_TAGS) + """
+SELECT song_id || '    ' || array_to_string(tags, '    ') AS line FROM song_tags"""
+
+
+def write_recommendation_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendations written as ``target    song    score`` lines into a new folder.
+
+    Returns the written lines, read back.  A value containing the separator or a
+    line break fails the job instead of producing a line that reads back wrong.
+    """
+    listens, targets, song_tags = _inputs(spark, folder)
+    out = f"{new_run_dir(spark, 'write_recommendation_lines')}/lines"
+    write_delimited(rec.recommend(listens, targets, song_tags), out,
+                    ["target_id", "song_id", "score"])
+    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
+
+
+def write_song_tag_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Song tag lists written as ``song    tag    tag ...`` lines into a new folder."""
+    _, _, song_tags = _inputs(spark, folder)
+    out = f"{new_run_dir(spark, 'write_song_tag_lines')}/lines"
+    write_delimited(song_tags, out, ["song_id"], list_column="tags")
+    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
