@@ -133,3 +133,34 @@ def test_matrix_sums_exceed_32_bits(spark):
     a = spark.createDataFrame([(1, 1, big), (1, 2, big)], schema)
     b = spark.createDataFrame([(1, 1, big), (2, 1, big)], schema)
     assert matrix_multiply(a, b).collect()[0].value == 2 * big * big
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("hot_rows", [20, 200, 1000])
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_split_neighbour_search_is_exact(spark, scale, hot_rows, exclude_self):
+    import os
+
+    from conftest import data_root
+    from tuneflow.sources.tables import distinct_targets, read_table
+
+    folder = os.path.join(data_root(), scale)
+    listens = read_table(spark, folder, "listens")
+    targets = distinct_targets(read_table(spark, folder, "target_users"))
+    plain = rec.similar_users(listens, targets, exclude_self=exclude_self, hot_song_rows=None)
+    split = rec.similar_users(listens, targets, exclude_self=exclude_self,
+                              hot_song_rows=hot_rows)
+    assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in plain.collect())
+
+
+def test_split_neighbour_search_with_a_song_everyone_played(spark):
+    # Made-up listeners: everyone played the hit; small groups share other songs.
+    rows = [(f"u{i:03d}", "hit", 1 + i % 3) for i in range(300)]
+    rows += [(f"u{i:03d}", f"s{i % 7}", 5) for i in range(0, 300, 2)]
+    rows += [("u000", "hit", 1), ("u001", "s1", None)]
+    plays = spark.createDataFrame(rows, "user_id string, song_id string, play_count bigint")
+    targets = spark.createDataFrame([("u000",), ("u003",), ("u010",)], "target_id string")
+    plain = rec.similar_users(plays, targets, hot_song_rows=None).collect()
+    split = rec.similar_users(plays, targets, hot_song_rows=100).collect()
+    assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
+    assert len(split) == 300

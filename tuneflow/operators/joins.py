@@ -36,14 +36,34 @@ def user_history(plays: DataFrame, users: DataFrame, user_col: str = "user_id")
     return users.join(plays.withColumnRenamed("user_id", user_col), user_col)
 
 
-def co_listeners(listens: DataFrame, seeds: DataFrame) -> DataFrame:
+def _salted(listens: DataFrame, seeds: DataFrame, salt_buckets: int):
+    """Seeds copied once per salt value, listens given a salt from their user.
+
+    Joining on (song, salt) spreads one song's matches over ``salt_buckets``
+    tasks.  A hit song in many targets' seeds multiplies rows in the join's
+    output, which adaptive execution cannot see from the input sizes; the salt
+    splits that output whatever the input looks like.  The seed side is hinted
+    as the build side of a shuffled hash join: a broadcast would run the join
+    inside the listens scan, where a file's layout, not the salt, decides how
+    the output is split.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    salted_seeds = seeds.select("*", salts.alias("salt")).hint("shuffle_hash")
+    salted_listens = listens.select(
+        "song_id", "user_id", F.pmod(F.xxhash64("user_id"), F.lit(salt_buckets)).alias("salt"))
+    return salted_seeds, salted_listens
+
+
+def co_listeners(listens: DataFrame, seeds: DataFrame, salt_buckets: int = 16) -> DataFrame:
     """One ``(target_id, user_id)`` row per seed row and listen row on one song."""
-    return (seeds.select("target_id", "song_id")
-            .join(listens.select("song_id", "user_id"), "song_id")
+    salted_seeds, salted_listens = _salted(listens, seeds.select("target_id", "song_id"),
+                                           salt_buckets)
+    return (salted_seeds.join(salted_listens, ["song_id", "salt"])
             .select("target_id", "user_id"))
 
 
-def co_listener_counts(listens: DataFrame, seeds: DataFrame) -> DataFrame:
+def co_listener_counts(listens: DataFrame, seeds: DataFrame,
+                       salt_buckets: int = 16) -> DataFrame:
     """``co_listeners`` counted per pair: ``(target_id, user_id, overlap)``.
 
     Seed rows are first collapsed to one weighted row per (target, song), so the
@@ -51,7 +71,8 @@ def co_listener_counts(listens: DataFrame, seeds: DataFrame) -> DataFrame:
     is summed inside the join's own tasks before the rows are shuffled.
     """
     weighted = seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w"))
-    return (weighted.join(listens.select("song_id", "user_id"), "song_id")
+    salted_seeds, salted_listens = _salted(listens, weighted, salt_buckets)
+    return (salted_seeds.join(salted_listens, ["song_id", "salt"])
             .groupBy("target_id", "user_id")
             .agg(F.sum("w").cast("bigint").alias("overlap")))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tuneflow.operators.aggregations import distinct_rows, token_counts
 from tuneflow.operators.joins import remap_ids
 from tuneflow.plans import recommend as rec
-from tuneflow.session import new_run_dir
+from tuneflow.session import new_run_dir, table_store
 from tuneflow.sources import landing
 from tuneflow.sources.tables import read_table, valid_listens
 
@@ -243,7 +243,9 @@ def recommend_from_export_files(spark: SparkSession, folder: str) -> DataFrame:
                .select(F.col("user_id").alias("target_id")).distinct())
     song_tags = remap_ids(spark.read.parquet(f"{run}/track_tags"),
                           spark.read.parquet(f"{run}/track_songs"))
-    rec.recommend(listens, targets, song_tags).write.parquet(f"{run}/recommendations")
-    return spark.read.parquet(f"{run}/recommendations")
+    store = table_store(spark, run)
+    stages = rec.recommendation_stages(listens, targets, store("song_tags", song_tags),
+                                       store=store)
+    return stages["recommendations"]
 
 

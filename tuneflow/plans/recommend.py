@@ -49,6 +49,9 @@ class RecommenderParams:
     n_songs: int = 5
     n_tags: int = 5
     n_results: int = 20
+    # Songs with at least this many listen rows take the hot path of the
+    # neighbour search; None joins every seed song with all its listeners.
+    hot_song_rows: int | None = 1000
 
 
 DEFAULTS = RecommenderParams()
@@ -90,10 +93,82 @@ def top_neighbours(overlap: DataFrame, k: int = DEFAULTS.n_neighbours,
 def similar_users(listens: DataFrame, targets: DataFrame,
                   n_seeds: int = DEFAULTS.n_seeds,
                   n_neighbours: int = DEFAULTS.n_neighbours,
-                  exclude_self: bool = False) -> DataFrame:
-    """Seeds, overlap and neighbours in one plan: ``(target_id, user_id, overlap, rank)``."""
+                  exclude_self: bool = False,
+                  hot_song_rows: int | None = DEFAULTS.hot_song_rows) -> DataFrame:
+    """Seeds, overlap and neighbours in one plan: ``(target_id, user_id, overlap, rank)``.
+
+    With ``hot_song_rows`` set, songs with at least that many listen rows take
+    the hot-song path of ``split_neighbours``; ``None`` joins every seed song
+    with all its listeners.  Both give the same rows.
+    """
     seeds = seed_songs(listens, targets, n_seeds)
-    return top_neighbours(co_listener_overlap(listens, seeds), n_neighbours, exclude_self)
+    if hot_song_rows is None:
+        return top_neighbours(co_listener_overlap(listens, seeds), n_neighbours, exclude_self)
+    return split_neighbours(listens, seeds, n_neighbours, exclude_self, hot_song_rows)
+
+
+def split_neighbours(listens: DataFrame, seeds: DataFrame, k: int = DEFAULTS.n_neighbours,
+                     exclude_self: bool = False,
+                     hot_song_rows: int = DEFAULTS.hot_song_rows) -> DataFrame:
+    """Exact top-``k`` neighbours without joining a hit song's audience per target.
+
+    overlap(t, u) = sum over songs s of w(t, s) * m(u, s), where w counts t's seed
+    rows of s and m counts u's listen rows of s.  Songs split in two:
+
+    * ordinary songs (fewer than ``hot_song_rows`` listen rows) are joined with
+      their listeners as usual, giving the co-listeners A_t and their partial
+      overlap, at most ``n_seeds * hot_song_rows`` rows per target;
+    * hot songs contribute C(t, u) = sum over hot seeds h of w(t, h) * m(u, h),
+      which depends on t only through its hot signature, the set of (h, w)
+      pairs.  C is computed and ranked once per distinct signature, keeping its
+      top ``k`` listeners X_sig by (C desc, user_id desc).
+
+    Any listener outside A_t and outside X_sig(t) has overlap C and at least k
+    listeners ranked above it by C alone, whose true overlaps are no smaller,
+    so the top k of A_t and X_sig(t), each with its exact overlap, is the exact
+    answer.  A hit song in every target's seeds is then read once per
+    signature instead of once per target.
+    """
+    # Relations read by several branches are checkpointed once: each branch
+    # then starts from stored rows instead of re-running the scans and joins.
+    plays = valid_listens(listens).select("user_id", "song_id")
+    weights = (seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w"))
+               .checkpoint())
+    hot = (plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") >= hot_song_rows).select("song_id").checkpoint())
+    hot_weights = weights.join(hot, "song_id")
+    plain_weights = weights.join(hot, "song_id", "left_anti")
+    hot_plays = (plays.join(hot, "song_id").groupBy("user_id", "song_id")
+                 .agg(F.count(F.lit(1)).alias("m")).checkpoint())
+
+    plain = (plain_weights.join(plays, "song_id").groupBy("target_id", "user_id")
+             .agg(F.sum("w").alias("plain")).checkpoint())
+    plain_hot = (plain.select("target_id", "user_id").join(hot_plays, "user_id")
+                 .join(hot_weights, ["target_id", "song_id"])
+                 .groupBy("target_id", "user_id")
+                 .agg(F.sum(F.col("w") * F.col("m")).alias("hot")))
+    from_plain = (plain.join(plain_hot, ["target_id", "user_id"], "left")
+                  .select("target_id", "user_id",
+                          (F.col("plain") + F.coalesce("hot", F.lit(0))).alias("overlap")))
+
+    signature = (hot_weights.groupBy("target_id")
+                 .agg(F.array_sort(F.collect_list(F.struct("song_id", "w"))).alias("sig")))
+    per_sig = (signature.select("sig").distinct()
+               .select("sig", F.explode("sig").alias("e"))
+               .select("sig", F.col("e.song_id").alias("song_id"), F.col("e.w").alias("w"))
+               .join(hot_plays, "song_id")
+               .groupBy("sig", "user_id").agg(F.sum(F.col("w") * F.col("m")).alias("hot")))
+    # One more per signature when the target itself is to be left out.
+    best_hot = top_k(per_sig, ("hot", "user_id"), k + 1 if exclude_self else k,
+                     group_by=["sig"])
+    from_hot = (signature.join(best_hot, "sig").select("target_id", "user_id", "hot")
+                .join(plain, ["target_id", "user_id"], "left")
+                .select("target_id", "user_id",
+                        (F.col("hot") + F.coalesce("plain", F.lit(0))).alias("overlap")))
+
+    candidates = from_plain.unionByName(from_hot).distinct()
+    return top_neighbours(candidates.withColumn("overlap", F.col("overlap").cast("bigint")),
+                          k, exclude_self)
 
 
 def candidate_songs(listens: DataFrame, neighbours: DataFrame,
@@ -175,26 +250,39 @@ def top_recommendations(scores: DataFrame, k: int = DEFAULTS.n_results) -> DataF
 def recommendation_stages(listens: DataFrame, targets: DataFrame, song_tags: DataFrame,
                           params: RecommenderParams = DEFAULTS,
                           exclude_self: bool = False,
-                          exclude_heard_songs: bool = False) -> dict[str, DataFrame]:
-    """Every stage of the recommender for ``targets``, by name, as lazy DataFrames."""
-    seeds = seed_songs(listens, targets, params.n_seeds)
-    overlap = co_listener_overlap(listens, seeds)
-    neighbours = top_neighbours(overlap, params.n_neighbours, exclude_self)
-    candidates = candidate_songs(listens, neighbours, params.n_songs)
-    vocabulary = tag_vocabulary(candidates, song_tags, params.n_tags)
-    tag_counts = target_tag_counts(listens, targets, song_tags)
+                          exclude_heard_songs: bool = False,
+                          store=None) -> dict[str, DataFrame]:
+    """Every stage of the recommender for ``targets``, by name.
+
+    ``store(name, df) -> df``, when given, is applied to each stage that later
+    stages read more than once (see ``tuneflow.session.table_store``); without
+    it every stage stays a lazy plan.
+    """
+    keep = store or (lambda name, df: df)
+    seeds = keep("seeds", seed_songs(listens, targets, params.n_seeds))
+    if params.hot_song_rows is None:
+        neighbours = top_neighbours(co_listener_overlap(listens, seeds), params.n_neighbours,
+                                    exclude_self)
+    else:
+        neighbours = split_neighbours(listens, seeds, params.n_neighbours, exclude_self,
+                                      params.hot_song_rows)
+    neighbours = keep("neighbours", neighbours)
+    candidates = keep("candidates", candidate_songs(listens, neighbours, params.n_songs))
+    vocabulary = keep("vocabulary", tag_vocabulary(candidates, song_tags, params.n_tags))
+    tag_counts = keep("tag_counts", target_tag_counts(listens, targets, song_tags))
     scores = score_candidates(candidates, song_tags, tag_counts, vocabulary)
     if exclude_heard_songs:
         scores = exclude_heard(scores, listens)
+    scores = keep("scores", scores)
     return {
         "seeds": seeds,
-        "overlap": overlap,
         "neighbours": neighbours,
         "candidates": candidates,
         "vocabulary": vocabulary,
         "tag_counts": tag_counts,
         "scores": scores,
-        "recommendations": top_recommendations(scores, params.n_results),
+        "recommendations": keep("recommendations",
+                                top_recommendations(scores, params.n_results)),
     }
 
 

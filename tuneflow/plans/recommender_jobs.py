@@ -18,7 +18,7 @@ from tuneflow.operators.aggregations import user_tag_counts as count_user_tags
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.joins import user_tags as attach_user_tags
 from tuneflow.plans import recommend as rec
-from tuneflow.session import new_run_dir
+from tuneflow.session import new_run_dir, table_store
 from tuneflow.sources.tables import distinct_targets, load_listening, valid_listens
 from tuneflow.sources.textio import write_delimited
 
@@ -271,10 +271,23 @@ def user_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_user_tags(valid_listens(listens), song_tags)
 
 
+def _stages(spark: SparkSession, job: str, listens: DataFrame, targets: DataFrame,
+            song_tags: DataFrame, **options) -> dict[str, DataFrame]:
+    """Run the recommender with every shared stage stored in a new run folder.
+
+    Song tags feed three branches and the neighbours and candidates two each, so
+    each is written once and read back; this also cuts the lineage a
+    recovering task would otherwise replay.
+    """
+    store = table_store(spark, new_run_dir(spark, job))
+    return rec.recommendation_stages(listens, targets, store("song_tags", song_tags),
+                                     store=store, **options)
+
+
 def candidate_tag_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's distinct candidate songs scored by tag affinity."""
     listens, targets, song_tags = _inputs(spark, folder)
-    return rec.recommendation_stages(listens, targets, song_tags)["scores"]
+    return _stages(spark, "candidate_tag_scores", listens, targets, song_tags)["scores"]
 
 
 def top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,53 +296,33 @@ def top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return rec.recommend(listens, targets, song_tags)
 
 
-def _recommend_and_write(spark: SparkSession, job: str, listens: DataFrame,
-                         targets: DataFrame, song_tags: DataFrame,
-                         **options) -> DataFrame:
-    """Run the recommender with materialised song tags and neighbours.
-
-    Song tags feed three branches and the neighbours two, so both are written
-    once into the run folder and read back; this also cuts the lineage a
-    recovering task would otherwise replay.
-    """
-    run = new_run_dir(spark, job)
-    song_tags.write.parquet(f"{run}/song_tags")
-    song_tags = spark.read.parquet(f"{run}/song_tags")
-    stages = rec.recommendation_stages(listens, targets, song_tags, **options)
-    stages["candidates"].write.parquet(f"{run}/candidates")
-    candidates = spark.read.parquet(f"{run}/candidates")
-    vocabulary = rec.tag_vocabulary(candidates, song_tags)
-    scores = rec.score_candidates(candidates, song_tags, stages["tag_counts"], vocabulary)
-    if options.get("exclude_heard_songs"):
-        scores = rec.exclude_heard(scores, listens)
-    rec.top_recommendations(scores).write.parquet(f"{run}/recommendations")
-    return spark.read.parquet(f"{run}/recommendations")
-
-
 def recommend_for_targets(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end recommendations for every target, written to a new run folder."""
     listens, targets, song_tags = _inputs(spark, folder)
-    return _recommend_and_write(spark, "recommend_for_targets", listens, targets, song_tags)
+    return _stages(spark, "recommend_for_targets", listens, targets,
+                   song_tags)["recommendations"]
 
 
 def recommend_excluding_heard(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendations without songs the target already has a listen row for."""
     listens, targets, song_tags = _inputs(spark, folder)
-    stages = rec.recommendation_stages(listens, targets, song_tags, exclude_heard_songs=True)
-    return stages["recommendations"]
+    return _stages(spark, "recommend_excluding_heard", listens, targets, song_tags,
+                   exclude_heard_songs=True)["recommendations"]
 
 
 def recommend_all_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendations for every listener with a valid listen row, written to a run folder."""
     listens, _, song_tags = _inputs(spark, folder)
     everyone = valid_listens(listens).select(F.col("user_id").alias("target_id")).distinct()
-    return _recommend_and_write(spark, "recommend_all_listeners", listens, everyone, song_tags)
+    return _stages(spark, "recommend_all_listeners", listens, everyone,
+                   song_tags)["recommendations"]
 
 
 def target_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per target: size of every stage of the run and how many results were already heard."""
     listens, targets, song_tags = _inputs(spark, folder)
-    return run_report(listens, targets, rec.recommendation_stages(listens, targets, song_tags))
+    return run_report(listens, targets,
+                      _stages(spark, "target_run_report", listens, targets, song_tags))
 
 
 def run_report(listens: DataFrame, targets: DataFrame, stages: dict[str, DataFrame]) -> DataFrame:

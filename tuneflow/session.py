@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast decisions
 # from measured sizes, partition coalescing, skewed-join splitting), ANSI
@@ -83,6 +83,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tuneflow/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def table_store(spark: SparkSession, run_dir: str):
+    """A ``store(name, df) -> df`` that writes ``df`` under ``run_dir`` and reads it back.
+
+    Jobs pass it to multi-stage plans so each stage runs once, its result
+    survives executor loss, and later stages start from stored rows.
+    """
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = f"{run_dir}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    return store
+
+
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for a streaming job reading ``source``.
 
