@@ -139,3 +139,31 @@ def test_read_matrix_skips_short_lines(spark):
     with open(path, "w") as fh:
         fh.write("1\t2\t3\n\n4\t5\n6\t7\t-8\n")
     assert {tuple(r) for r in read_matrix(spark, path).collect()} == {(1, 2, 3), (6, 7, -8)}
+
+
+def test_landing_files_round_trip(spark, small_dir):
+    lines = spark.read.parquet(os.path.join(small_dir, "export_lines.parquet"))
+    folder = os.path.join(tempfile.mkdtemp(prefix="tf-landing-"), "files")
+    landing.write_landing_files(lines, folder)
+    back = landing.read_landing_files(spark, folder)
+    latest = landing.latest_line_versions(lines)
+    assert ({(r.file_name, r.line_no, r.line) for r in back.collect()}
+            == {(r.file_name, r.line_no, r.line) for r in latest.collect()})
+    assert back.count() == latest.count()
+
+
+def test_landing_files_keep_blank_and_cr_lines(spark):
+    folder = tempfile.mkdtemp(prefix="tf-landing-")
+    # Made-up raw files: a blank line inside, a carriage return, no final newline.
+    with open(os.path.join(folder, "plays_20260101_1.txt"), "w", newline="") as fh:
+        fh.write("u1    s1    3\n\nu2    s2    4\r\nu3    s3    5")
+    with open(os.path.join(folder, "targets_20260101_2.txt"), "w", newline="") as fh:
+        fh.write("u1\n\n")
+    rows = {(r.file_name, r.line_no, r.line)
+            for r in landing.read_landing_files(spark, folder, "2026-01-02 00:00:00").collect()}
+    assert rows == {("plays_20260101_1.txt", 1, "u1    s1    3"),
+                    ("plays_20260101_1.txt", 2, ""),
+                    ("plays_20260101_1.txt", 3, "u2    s2    4\r"),
+                    ("plays_20260101_1.txt", 4, "u3    s3    5"),
+                    ("targets_20260101_2.txt", 1, "u1"),
+                    ("targets_20260101_2.txt", 2, "")}

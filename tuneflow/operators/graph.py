@@ -2,9 +2,9 @@
 
 The graph is bipartite: listeners on one side, songs on the other, an edge for
 every valid listen row.  Each iteration is a join of the current state with the
-edge list followed by a grouped aggregate; the state is checkpointed to the
-session's checkpoint folder every iteration, so lineage stays short and a lost
-executor only recomputes the last step.
+edge list followed by a grouped aggregate; the state is written to the
+session's shared folder every iteration and read back, so lineage stays short
+and a lost executor only recomputes the last step.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneflow.session import materialise
+
 
 def _edges(valid: DataFrame) -> DataFrame:
     return valid.select("user_id", "song_id").distinct()
@@ -26,14 +28,14 @@ def connected_components(valid: DataFrame, max_iterations: int = 100) -> DataFra
     song the smallest label of its listeners, until no song label changes.
     Rounds grow with the graph's diameter, not its size.
     """
-    edges = _edges(valid).checkpoint()
+    edges = materialise(_edges(valid), "component_edges")
     song_label = edges.select("song_id").distinct().withColumn("label", F.col("song_id"))
     user_label = None
     for _ in range(max_iterations):
-        user_label = (edges.join(song_label, "song_id").groupBy("user_id")
-                      .agg(F.min("label").alias("label"))).checkpoint()
-        new_song = (edges.join(user_label, "user_id").groupBy("song_id")
-                    .agg(F.min("label").alias("label"))).checkpoint()
+        user_label = materialise(edges.join(song_label, "song_id").groupBy("user_id")
+                                 .agg(F.min("label").alias("label")), "user_labels")
+        new_song = materialise(edges.join(user_label, "user_id").groupBy("song_id")
+                               .agg(F.min("label").alias("label")), "song_labels")
         changed = (new_song.join(song_label.withColumnRenamed("label", "old"), "song_id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         song_label = new_song
@@ -64,12 +66,10 @@ def personalised_rank(valid: DataFrame, targets: DataFrame, restart: float = 0.1
     # hit song's listeners are never gathered into one task.
     user_total = weights.groupBy("user_id").agg(F.sum("w").alias("total"))
     song_total = weights.groupBy("song_id").agg(F.sum("w").alias("total"))
-    user_out = (weights.join(user_total, "user_id")
-                .select("user_id", "song_id", (F.col("w") / F.col("total")).alias("p"))
-                .checkpoint())
-    song_out = (weights.join(song_total, "song_id")
-                .select("song_id", "user_id", (F.col("w") / F.col("total")).alias("p"))
-                .checkpoint())
+    user_out = materialise(weights.join(user_total, "user_id").select(
+        "user_id", "song_id", (F.col("w") / F.col("total")).alias("p")), "user_out")
+    song_out = materialise(weights.join(song_total, "song_id").select(
+        "song_id", "user_id", (F.col("w") / F.col("total")).alias("p")), "song_out")
 
     at_user = targets.select("target_id", F.col("target_id").alias("user_id"),
                              F.lit(1.0).alias("m"))
@@ -81,15 +81,15 @@ def personalised_rank(valid: DataFrame, targets: DataFrame, restart: float = 0.1
                    .where(F.col("m") >= min_mass))
         visits = at_song.select("target_id", "song_id", F.col("m").alias("score"))
         scores = visits if scores is None else scores.unionByName(visits)
-        scores = (scores.groupBy("target_id", "song_id")
-                  .agg(F.sum("score").alias("score"))).checkpoint()
+        scores = materialise(scores.groupBy("target_id", "song_id")
+                             .agg(F.sum("score").alias("score")), "walk_scores")
         moved = (at_song.join(song_out, "song_id")
                  .groupBy("target_id", "user_id")
                  .agg(F.sum(F.col("m") * F.col("p") * (1 - restart)).alias("m"))
                  .where(F.col("m") >= min_mass))
         back = targets.select("target_id", F.col("target_id").alias("user_id"),
                               F.lit(restart).alias("m"))
-        at_user = (moved.unionByName(back).groupBy("target_id", "user_id")
-                   .agg(F.sum("m").alias("m"))).checkpoint()
+        at_user = materialise(moved.unionByName(back).groupBy("target_id", "user_id")
+                              .agg(F.sum("m").alias("m")), "walk_state")
     return scores
 

@@ -197,7 +197,7 @@ def distinct_line_texts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "distinct_line_texts")
     distinct_rows(_lines(spark, folder).select("line")).write.parquet(f"{run}/lines")
     lines = spark.read.parquet(f"{run}/lines")
-    lines.orderBy("line").write.option("lineSep", "\n").text(f"{run}/lines_text")
+    lines.orderBy("line").write.text(f"{run}/lines_text", lineSep="\n")
     return lines
 
 

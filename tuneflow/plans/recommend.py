@@ -34,6 +34,7 @@ from tuneflow.functions.lists import head
 from tuneflow.operators.aggregations import user_tag_counts
 from tuneflow.operators.joins import candidate_tags, co_listener_counts, co_listeners
 from tuneflow.operators.ranking import top_k
+from tuneflow.session import materialise
 from tuneflow.sources.tables import valid_listens
 
 # Order of a listener's plays: most played first, ties to the larger song id.
@@ -129,20 +130,20 @@ def split_neighbours(listens: DataFrame, seeds: DataFrame, k: int = DEFAULTS.n_n
     answer.  A hit song in every target's seeds is then read once per
     signature instead of once per target.
     """
-    # Relations read by several branches are checkpointed once: each branch
-    # then starts from stored rows instead of re-running the scans and joins.
+    # Relations read by several branches are stored once: each branch then
+    # starts from stored rows instead of re-running the scans and joins.
     plays = valid_listens(listens).select("user_id", "song_id")
-    weights = (seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w"))
-               .checkpoint())
-    hot = (plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") >= hot_song_rows).select("song_id").checkpoint())
+    weights = materialise(
+        seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w")), "weights")
+    hot = materialise(plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+                      .where(F.col("n") >= hot_song_rows).select("song_id"), "hot_songs")
     hot_weights = weights.join(hot, "song_id")
     plain_weights = weights.join(hot, "song_id", "left_anti")
-    hot_plays = (plays.join(hot, "song_id").groupBy("user_id", "song_id")
-                 .agg(F.count(F.lit(1)).alias("m")).checkpoint())
+    hot_plays = materialise(plays.join(hot, "song_id").groupBy("user_id", "song_id")
+                            .agg(F.count(F.lit(1)).alias("m")), "hot_plays")
 
-    plain = (plain_weights.join(plays, "song_id").groupBy("target_id", "user_id")
-             .agg(F.sum("w").alias("plain")).checkpoint())
+    plain = materialise(plain_weights.join(plays, "song_id").groupBy("target_id", "user_id")
+                        .agg(F.sum("w").alias("plain")), "plain_overlap")
     plain_hot = (plain.select("target_id", "user_id").join(hot_plays, "user_id")
                  .join(hot_weights, ["target_id", "song_id"])
                  .groupBy("target_id", "user_id")

@@ -370,7 +370,7 @@ def write_recommendation_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'write_recommendation_lines')}/lines"
     write_delimited(rec.recommend(listens, targets, song_tags), out,
                     ["target_id", "song_id", "score"])
-    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
+    return spark.read.text(out, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def write_song_tag_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,4 +378,4 @@ def write_song_tag_lines(spark: SparkSession, folder: str) -> DataFrame:
     _, _, song_tags = _inputs(spark, folder)
     out = f"{new_run_dir(spark, 'write_song_tag_lines')}/lines"
     write_delimited(song_tags, out, ["song_id"], list_column="tags")
-    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
+    return spark.read.text(out, lineSep="\n").withColumnRenamed("value", "line")

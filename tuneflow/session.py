@@ -96,6 +96,19 @@ def table_store(spark: SparkSession, run_dir: str):
     return store
 
 
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    Used inside multi-branch operators: the branches then read stored rows, the
+    lineage is cut, and unlike ``checkpoint()`` the input is computed once
+    (a reliable RDD checkpoint recomputes an uncached input to write it).
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'intermediate')}/{label}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for a streaming job reading ``source``.
 

@@ -188,3 +188,38 @@ def upsert_play_counts(base: DataFrame, updates: DataFrame) -> DataFrame:
         .alias("new_count"))
     return (current.join(newest, keys, "full")
             .select(*keys, F.coalesce("new_count", "base_count").alias("play_count")))
+
+
+def read_landing_files(spark, paths, loaded_at=None) -> DataFrame:
+    """Raw text files of a landing folder as ``(file_name, line_no, line, loaded_at)``.
+
+    Each file is read whole by one task and split on LF, so line numbers are
+    exact; a final line end adds no empty line, and carriage returns stay in
+    the line for the parsers to handle.  The file name is a ``file_name=``
+    folder of the path when there is one (as ``write_landing_files`` writes),
+    else the file's own name.  ``loaded_at`` defaults to the file's
+    modification time.
+    """
+    raw = spark.read.text(paths, wholetext=True)
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    text = F.regexp_replace("value", "\n\\z", "")
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
+        F.split(text, "\n"))
+    load_time = (F.col("_metadata.file_modification_time") if loaded_at is None
+                 else F.lit(loaded_at).cast("timestamp"))
+    return (raw.select(name.alias("file_name"), load_time.alias("loaded_at"),
+                       F.posexplode(lines).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line",
+                    "loaded_at"))
+
+
+def write_landing_files(lines: DataFrame, path: str) -> None:
+    """Write the latest version of each loaded file back out as text, one folder per file.
+
+    Lines are written in line-number order under ``path/file_name=<name>/``;
+    the folder must not exist yet.
+    """
+    latest = latest_line_versions(lines)
+    (latest.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "line").write.mode("errorifexists")
+     .partitionBy("file_name").text(path, lineSep="\n"))
