@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.matrix import matrix_multiply, shaped_multiply

@@ -56,9 +56,14 @@ def personalised_rank(valid: DataFrame, targets: DataFrame, restart: float = 0.1
     listeners, in proportion to play counts; at every step it returns to its
     target with probability ``restart``.  A song's score is the total
     probability of visiting it over ``steps`` listener-song-listener rounds.
-    Entries whose probability falls below ``min_mass`` are dropped after each
-    move (the usual push-style approximation), which bounds the state per
-    target by ``1 / min_mass`` entries however popular a song is.
+
+    Approximation, the usual push-style one: probability below ``min_mass`` is
+    dropped after each move, and an edge whose share of its node's plays is
+    below ``min_mass / (1 - restart)`` is never followed, since no walker's
+    probability (at most 1) could carry ``min_mass`` along it.  A node then has
+    at most ``(1 - restart) / min_mass`` followed edges, so a hit song's
+    audience is never expanded for every target, and the state per target stays
+    bounded by ``1 / min_mass`` entries.
     """
     weights = (valid.where(F.col("play_count") > 0)
                .groupBy("user_id", "song_id").agg(F.sum("play_count").alias("w")))
@@ -66,30 +71,32 @@ def personalised_rank(valid: DataFrame, targets: DataFrame, restart: float = 0.1
     # hit song's listeners are never gathered into one task.
     user_total = weights.groupBy("user_id").agg(F.sum("w").alias("total"))
     song_total = weights.groupBy("song_id").agg(F.sum("w").alias("total"))
-    user_out = materialise(weights.join(user_total, "user_id").select(
-        "user_id", "song_id", (F.col("w") / F.col("total")).alias("p")), "user_out")
-    song_out = materialise(weights.join(song_total, "song_id").select(
-        "song_id", "user_id", (F.col("w") / F.col("total")).alias("p")), "song_out")
+    share = F.col("w") / F.col("total")
+    floor = min_mass / (1 - restart)
+    user_out = materialise(weights.join(user_total, "user_id").where(share >= floor).select(
+        "user_id", "song_id", share.alias("p")), "user_out")
+    song_out = materialise(weights.join(song_total, "song_id").where(share >= floor).select(
+        "song_id", "user_id", share.alias("p")), "song_out")
 
+    back = targets.select("target_id", F.col("target_id").alias("user_id"),
+                          F.lit(restart).alias("m"))
     at_user = targets.select("target_id", F.col("target_id").alias("user_id"),
                              F.lit(1.0).alias("m"))
-    scores = None
-    for _ in range(steps):
-        at_song = (at_user.join(user_out, "user_id")
-                   .groupBy("target_id", "song_id")
+    visits = []
+    for step in range(steps):
+        # Only the listener side is stored; a song step is one join away from it.
+        at_song = (at_user.join(user_out, "user_id").groupBy("target_id", "song_id")
                    .agg(F.sum(F.col("m") * F.col("p") * (1 - restart)).alias("m"))
                    .where(F.col("m") >= min_mass))
-        visits = at_song.select("target_id", "song_id", F.col("m").alias("score"))
-        scores = visits if scores is None else scores.unionByName(visits)
-        scores = materialise(scores.groupBy("target_id", "song_id")
-                             .agg(F.sum("score").alias("score")), "walk_scores")
-        moved = (at_song.join(song_out, "song_id")
-                 .groupBy("target_id", "user_id")
+        visits.append(at_song)
+        if step == steps - 1:
+            break
+        moved = (at_song.join(song_out, "song_id").groupBy("target_id", "user_id")
                  .agg(F.sum(F.col("m") * F.col("p") * (1 - restart)).alias("m"))
                  .where(F.col("m") >= min_mass))
-        back = targets.select("target_id", F.col("target_id").alias("user_id"),
-                              F.lit(restart).alias("m"))
         at_user = materialise(moved.unionByName(back).groupBy("target_id", "user_id")
-                              .agg(F.sum("m").alias("m")), "walk_state")
-    return scores
-
+                              .agg(F.sum("m").alias("m")), "walk_listeners")
+    everything = visits[0]
+    for more in visits[1:]:
+        everything = everything.unionByName(more)
+    return everything.groupBy("target_id", "song_id").agg(F.sum("m").alias("score"))

@@ -17,13 +17,20 @@ a generic tag costs no more memory than any other key.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The per-partition summary runs in Python workers.  Shipping this module's
+# functions by value means workers need only numpy and pandas, not this
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str,
                             lg_entries: int = 14) -> DataFrame:
@@ -76,12 +83,13 @@ def frequent_items(items: DataFrame, column: str | Column, min_share: float,
     """Items whose share of all elements is at least ``min_share``: ``(item, n)``.
 
     Returned: every item with exact share >= ``min_share``, and no item below
-    ``min_share - 2 / (k + 1)`` of the total; ``n`` undercounts by at most
-    ``N / (k + 1)``.  ``k`` defaults to ``8 / min_share``.
+    ``min_share - 1 / (k + 1)`` of the total; ``n`` undercounts by at most
+    ``N / (k + 1)``.  ``k`` defaults to ``8 / min_share``.  Null elements are
+    not items.
     """
     k = k or int(8 / min_share)
-    elements = items.select(F.col(column).cast("string").alias("item") if isinstance(column, str)
-                            else column.cast("string").alias("item"))
+    value = F.col(column) if isinstance(column, str) else column
+    elements = items.select(value.cast("string").alias("item")).where(F.col("item").isNotNull())
     summaries = elements.mapInPandas(_misra_gries(k), "item string, n bigint")
     merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
     total = merged.where(F.col("item").isNull()).select("n")

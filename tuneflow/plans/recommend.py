@@ -207,6 +207,17 @@ def tag_vocabulary(candidates: DataFrame, song_tags: DataFrame,
     return pairs.join(heads, "song_id").select("target_id", "tag").distinct()
 
 
+def neighbourhood_vocabulary(listens: DataFrame, neighbours: DataFrame, song_tags: DataFrame,
+                             n_songs: int = DEFAULTS.n_songs,
+                             n_tags: int = DEFAULTS.n_tags) -> DataFrame:
+    """From neighbours straight to each target's distinct candidate tags.
+
+    Candidate songs (each neighbour's ``n_songs`` most-played rows) and the
+    first ``n_tags`` tags of their tag rows, made distinct per target.
+    """
+    return tag_vocabulary(candidate_songs(listens, neighbours, n_songs), song_tags, n_tags)
+
+
 def target_tag_counts(listens: DataFrame, targets: DataFrame, song_tags: DataFrame) -> DataFrame:
     """Tag counts of the targets only: ``(target_id, tag, tag_count)``."""
     plays = valid_listens(listens).join(

@@ -249,14 +249,7 @@ def neighbourhood_vocabulary_from_plays(spark: SparkSession, folder: str) -> Dat
     """Steps 6 to 8 in one job: neighbours to each target's distinct candidate tags."""
     listens, targets, song_tags = _inputs(spark, folder)
     neighbours = rec.similar_users(listens, targets)
-    return vocabulary_from_plays(listens, neighbours, song_tags, n_songs=5, n_tags=5)
-
-
-def vocabulary_from_plays(listens: DataFrame, neighbours: DataFrame, song_tags: DataFrame,
-                          n_songs: int = 5, n_tags: int = 5) -> DataFrame:
-    """Candidates of ``neighbours`` and their tag heads, made distinct per target."""
-    candidates = rec.candidate_songs(listens, neighbours, n_songs)
-    return rec.tag_vocabulary(candidates, song_tags, n_tags)
+    return rec.neighbourhood_vocabulary(listens, neighbours, song_tags, n_songs=5, n_tags=5)
 
 
 def user_tag_lists(spark: SparkSession, folder: str) -> DataFrame:
