@@ -12,41 +12,68 @@ from pyspark.sql import functions as F
 from tuneflow.operators.aggregations import distinct_rows, token_counts
 from tuneflow.operators.joins import remap_ids
 from tuneflow.plans import recommend as rec
+from tuneflow.plans.recommender_jobs import TOP_RECOMMENDATIONS_SQL
 from tuneflow.session import new_run_dir, table_store
 from tuneflow.sources import landing
 from tuneflow.sources.tables import read_table, valid_listens
 
 
-def _latest(role: str) -> str:
-    return f"""latest AS (
+def _latest(role: str, prefix: str = "") -> str:
+    """CTE ``{prefix}latest``: the latest load of each line of the files with ``role``."""
+    return f"""{prefix}latest AS (
   SELECT file_name, line_no, arg_max(line, loaded_at) AS line, max(loaded_at) AS loaded_at
   FROM export_lines WHERE split_part(file_name, '_', 1) = '{role}'
   GROUP BY file_name, line_no)"""
 
 
-_FIELDS = """prep AS (
+def _fields(prefix: str = "") -> str:
+    """CTE ``{prefix}fields``: non-empty lines of ``{prefix}latest`` split into ``f``."""
+    return f"""{prefix}prep AS (
   SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1)
                  ELSE line END AS body
-  FROM latest),
-split AS (
+  FROM {prefix}latest),
+{prefix}split AS (
   SELECT *, string_split(CASE WHEN starts_with(body, chr(9)) THEN substr(body, 2)
                               WHEN starts_with(body, '    ') THEN substr(body, 5)
                               ELSE body END, '    ') AS raw
-  FROM prep WHERE body <> ''),
-fields AS (
+  FROM {prefix}prep WHERE body <> ''),
+{prefix}fields AS (
   SELECT *, CASE WHEN list_position(list_reverse(list_transform(raw, lambda x: x <> '')), true)
                       IS NULL THEN CAST([] AS VARCHAR[])
                  ELSE raw[1:len(raw) - list_position(list_reverse(
                           list_transform(raw, lambda x: x <> '')), true) + 1] END AS f
-  FROM split)"""
+  FROM {prefix}split)"""
 
-_PLAYS = "WITH " + _latest("plays") + ",\n" + _FIELDS + """,
+
+def _role_fields(role: str, prefix: str = "") -> str:
+    return _latest(role, prefix) + ",\n" + _fields(prefix)
+
+
+_VALID_PLAY = """len(f) = 3 AND f[1] <> '' AND f[2] <> ''
+          AND regexp_full_match(f[3], ' *[+-]?[0-9]+ *')
+          AND TRY_CAST(trim(f[3]) AS BIGINT) IS NOT NULL"""
+
+
+def _targets(prefix: str = "") -> str:
+    """CTE ``{prefix}targets``: (file_name, line_no, user_id) of the target lists."""
+    return _latest("targets", prefix) + f""",
+{prefix}target_body AS (
+  SELECT file_name, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS b
+  FROM {prefix}latest),
+{prefix}targets AS (
+  SELECT file_name, line_no, split_part(b, '    ', 1) AS user_id FROM (
+    SELECT file_name, line_no,
+           CASE WHEN starts_with(b, chr(9)) THEN substr(b, 2) ELSE b END AS b
+    FROM {prefix}target_body)
+  WHERE b <> '')"""
+
+
+_PLAYS = "WITH " + _role_fields("plays") + f""",
 plays AS (
   SELECT file_name, line_no, line, loaded_at, f[1] AS user_id, f[2] AS song_id,
          TRY_CAST(trim(f[3]) AS BIGINT) AS play_count,
-         (len(f) = 3 AND f[1] <> '' AND f[2] <> ''
-          AND regexp_full_match(f[3], ' *[+-]?[0-9]+ *')
-          AND TRY_CAST(trim(f[3]) AS BIGINT) IS NOT NULL) AS valid
+         ({_VALID_PLAY}) AS valid
   FROM fields)
 """
 
@@ -77,23 +104,16 @@ SELECT file_name, line_no, user_id, song_id, play_count FROM plays WHERE valid""
 QUARANTINE_BAD_PLAY_LINES_SQL = _PLAYS + """
 SELECT file_name, line_no, line FROM plays WHERE NOT valid"""
 
-PARSE_TRACK_TAG_LINES_SQL = "WITH " + _latest("tracktags") + ",\n" + _FIELDS + """
+PARSE_TRACK_TAG_LINES_SQL = "WITH " + _role_fields("tracktags") + """
 SELECT file_name, line_no, f[1] AS track_id, f[2:] AS tags
 FROM fields WHERE len(f) >= 1 AND f[1] <> ''"""
 
-PARSE_TRACK_MAP_LINES_SQL = "WITH " + _latest("trackmap") + ",\n" + _FIELDS + """
+PARSE_TRACK_MAP_LINES_SQL = "WITH " + _role_fields("trackmap") + """
 SELECT file_name, line_no, f[1] AS track_id, f[2] AS song_id
 FROM fields WHERE len(f) = 2 AND f[1] <> '' AND f[2] <> ''"""
 
-PARSE_TARGET_LINES_SQL = "WITH " + _latest("targets") + """,
-prep AS (
-  SELECT file_name, line_no,
-         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS b
-  FROM latest),
-body AS (
-  SELECT file_name, line_no, CASE WHEN starts_with(b, chr(9)) THEN substr(b, 2) ELSE b END AS b
-  FROM prep)
-SELECT file_name, line_no, split_part(b, '    ', 1) AS user_id FROM body WHERE b <> ''"""
+PARSE_TARGET_LINES_SQL = "WITH " + _targets() + """
+SELECT file_name, line_no, user_id FROM targets"""
 
 LINE_TOKEN_COUNTS_SQL = """
 SELECT token, count(*) AS n FROM (
@@ -127,6 +147,26 @@ SELECT coalesce(b.user_id, u.user_id) AS user_id, coalesce(b.song_id, u.song_id)
 FROM base b FULL OUTER JOIN upd u ON b.user_id = u.user_id AND b.song_id = u.song_id"""
 
 
+def _from_export_lines(recommender_sql: str) -> str:
+    """Run recommender SQL over the relations parsed from the landing lines."""
+    parsed = [
+        _role_fields("plays", "p_"),
+        _role_fields("tracktags", "t_"),
+        _role_fields("trackmap", "m_"),
+        _targets("g_"),
+        f"""listens AS (
+  SELECT f[1] AS user_id, f[2] AS song_id, TRY_CAST(trim(f[3]) AS BIGINT) AS play_count
+  FROM p_fields WHERE {_VALID_PLAY})""",
+        """track_tags AS (
+  SELECT f[1] AS track_id, f[2:] AS tags FROM t_fields WHERE len(f) >= 1 AND f[1] <> '')""",
+        """track_songs AS (
+  SELECT f[1] AS track_id, f[2] AS song_id FROM m_fields
+  WHERE len(f) = 2 AND f[1] <> '' AND f[2] <> '')""",
+        "target_users AS (SELECT user_id FROM g_targets)",
+    ]
+    return "WITH " + ",\n".join(parsed) + ",\n" + recommender_sql[len("WITH "):]
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_lines")
 
@@ -249,3 +289,6 @@ def recommend_from_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return stages["recommendations"]
 
 
+
+
+RECOMMEND_FROM_EXPORT_FILES_SQL = _from_export_lines(TOP_RECOMMENDATIONS_SQL)
