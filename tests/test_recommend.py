@@ -124,6 +124,15 @@ def test_matrix_product_example(spark):
         (1, 1, 4), (1, 2, 10), (2, 1, 6), (4, 1, 0)}
     shaped = {tuple(r) for r in shaped_multiply(a, b).collect()}
     assert shaped == {(1, 1, 4), (1, 2, 10), (2, 1, 6), (4, 1, 0), (2, 2, 0), (4, 2, 0)}
+    grid = {tuple(r) for r in matrix_multiply(a, b, shape=(4, 2)).collect()}
+    assert grid == {(1, 1, 4), (1, 2, 10), (2, 1, 6), (4, 1, 0), (2, 2, 0), (3, 1, 0),
+                    (3, 2, 0), (4, 2, 0)}
+
+
+def test_global_top_neighbours(spark):
+    overlap = spark.createDataFrame([("a", 2), ("b", 5), ("c", 2)], "user_id string, overlap bigint")
+    assert [tuple(r) for r in rec.top_neighbours(overlap, 2).orderBy("rank").collect()] == [
+        ("b", 5, 1), ("c", 2, 2)]
 
 
 def test_matrix_sums_exceed_32_bits(spark):

@@ -167,3 +167,11 @@ def test_landing_files_keep_blank_and_cr_lines(spark):
                     ("plays_20260101_1.txt", 4, "u3    s3    5"),
                     ("targets_20260101_2.txt", 1, "u1"),
                     ("targets_20260101_2.txt", 2, "")}
+
+
+def test_quality_report_agrees_with_parsers(spark, mid_dir):
+    lines = spark.read.parquet(os.path.join(mid_dir, "export_lines.parquet"))
+    report = landing.line_quality(lines).where("role = 'plays'").agg(
+        F.sum("n_valid").alias("v"), F.sum("n_quarantined").alias("q")).first()
+    assert report.v == landing.parse_play_lines(lines).count()
+    assert report.q == landing.quarantine_play_lines(lines).count()

@@ -292,3 +292,47 @@ def recommend_from_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECOMMEND_FROM_EXPORT_FILES_SQL = _from_export_lines(TOP_RECOMMENDATIONS_SQL)
+
+
+LANDING_QUALITY_PER_FILE_SQL = f"""
+WITH latest AS (
+  SELECT file_name, line_no, arg_max(line, loaded_at) AS line FROM export_lines
+  WHERE split_part(file_name, '_', 1) IN ('plays', 'tracktags', 'trackmap', 'targets')
+  GROUP BY file_name, line_no),
+prep AS (
+  SELECT file_name, split_part(file_name, '_', 1) AS role,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1)
+              ELSE line END AS body
+  FROM latest),
+split AS (
+  SELECT *, string_split(CASE WHEN starts_with(body, chr(9)) THEN substr(body, 2)
+                              WHEN starts_with(body, '    ') THEN substr(body, 5)
+                              ELSE body END, '    ') AS raw
+  FROM prep),
+fields AS (
+  SELECT *, CASE WHEN list_position(list_reverse(list_transform(raw, lambda x: x <> '')), true)
+                      IS NULL THEN CAST([] AS VARCHAR[])
+                 ELSE raw[1:len(raw) - list_position(list_reverse(
+                          list_transform(raw, lambda x: x <> '')), true) + 1] END AS f
+  FROM split),
+flags AS (
+  SELECT file_name, role,
+         CASE WHEN role = 'targets'
+              THEN (CASE WHEN starts_with(body, chr(9)) THEN substr(body, 2) ELSE body END) = ''
+              ELSE body = '' END AS e,
+         coalesce(CASE role
+           WHEN 'plays' THEN {_VALID_PLAY}
+           WHEN 'tracktags' THEN len(f) >= 1 AND f[1] <> ''
+           WHEN 'trackmap' THEN len(f) = 2 AND f[1] <> '' AND f[2] <> ''
+           ELSE TRUE END, FALSE) AS v
+  FROM fields)
+SELECT file_name, role, count(*) AS n_lines,
+       CAST(sum(CASE WHEN e THEN 1 ELSE 0 END) AS BIGINT) AS n_empty,
+       CAST(sum(CASE WHEN NOT e AND v THEN 1 ELSE 0 END) AS BIGINT) AS n_valid,
+       CAST(sum(CASE WHEN NOT e AND NOT v THEN 1 ELSE 0 END) AS BIGINT) AS n_quarantined
+FROM flags GROUP BY file_name, role"""
+
+
+def landing_quality_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file of a parsed role: latest lines, empty, valid and quarantined."""
+    return landing.line_quality(_lines(spark, folder))

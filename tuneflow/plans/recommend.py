@@ -84,7 +84,12 @@ def co_listener_overlap(listens: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def top_neighbours(overlap: DataFrame, k: int = DEFAULTS.n_neighbours,
                    exclude_self: bool = False) -> DataFrame:
-    """Each target's ``k`` listeners with the largest overlap, ties to the larger id."""
+    """Each target's ``k`` listeners with the largest overlap, ties to the larger id.
+
+    Without a ``target_id`` column the cut is global: ``(user_id, overlap, rank)``.
+    """
+    if "target_id" not in overlap.columns:
+        return top_k(overlap.select("user_id", "overlap"), ("overlap", "user_id"), k)
     if exclude_self:
         overlap = overlap.where(F.col("user_id") != F.col("target_id"))
     return top_k(overlap, ("overlap", "user_id"), k, group_by=["target_id"]).select(

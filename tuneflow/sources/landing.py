@@ -223,3 +223,37 @@ def write_landing_files(lines: DataFrame, path: str) -> None:
     (latest.repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .select("file_name", "line").write.mode("errorifexists")
      .partitionBy("file_name").text(path, lineSep="\n"))
+
+
+PARSED_ROLES = ("plays", "tracktags", "trackmap", "targets")
+
+
+def line_quality(lines: DataFrame) -> DataFrame:
+    """Per landing file of a parsed role: latest lines, empty, valid and quarantined.
+
+    ``(file_name, role, n_lines, n_empty, n_valid, n_quarantined)``; the counts
+    follow each role's parser, so a file's quarantined lines are exactly the
+    ones its quarantine table holds.
+    """
+    wanted = has_role(PARSED_ROLES[0])
+    for role in PARSED_ROLES[1:]:
+        wanted = wanted | has_role(role)
+    latest = _prepared(latest_line_versions(lines.where(wanted)))
+    role = file_role("file_name")
+    play_ok = ((F.size("f") == 3) & (field("f", 0) != "") & (field("f", 1) != "")
+               & strict_long(field("f", 2)).isNotNull())
+    target_body = drop_leading_tab(drop_trailing_cr("line"))
+    empty = F.when(role == "targets", target_body == "").otherwise(F.col("empty"))
+    valid = (F.when(role == "plays", play_ok)
+             .when(role == "tracktags", (F.size("f") >= 1) & (field("f", 0) != ""))
+             .when(role == "trackmap", (F.size("f") == 2) & (field("f", 0) != "")
+                   & (field("f", 1) != ""))
+             .otherwise(F.lit(True)))
+    flags = latest.select("file_name", role.alias("role"), empty.alias("e"),
+                          (~empty & valid).alias("v"), (~empty & ~valid).alias("q"))
+    def as_count(c: str) -> Column:
+        return F.sum(F.col(c).cast("bigint"))
+
+    return (flags.groupBy("file_name", "role")
+            .agg(F.count(F.lit(1)).alias("n_lines"), as_count("e").alias("n_empty"),
+                 as_count("v").alias("n_valid"), as_count("q").alias("n_quarantined")))
