@@ -172,3 +172,21 @@ def test_split_neighbour_search_with_a_song_everyone_played(spark):
     split = rec.similar_users(plays, targets, hot_song_rows=100).collect()
     assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
     assert len(split) == 300
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("hot_rows", [20, 1000])
+def test_overlap_histogram_is_exact(spark, scale, hot_rows):
+    import os
+
+    from conftest import data_root
+    from tuneflow.sources.tables import distinct_targets, read_table
+
+    folder = os.path.join(data_root(), scale)
+    listens = read_table(spark, folder, "listens")
+    targets = distinct_targets(read_table(spark, folder, "target_users"))
+    seeds = rec.seed_songs(listens, targets)
+    plain = (rec.co_listener_overlap(listens, seeds).groupBy("target_id", "overlap")
+             .count().collect())
+    split = rec.overlap_histogram(listens, seeds, hot_rows).collect()
+    assert sorted(map(tuple, split)) == sorted(map(tuple, plain))

@@ -225,8 +225,7 @@ def overlap_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """For each target, how many co-listeners share 1, 2, 3, ... of its seed rows."""
     listens = _listens(spark, folder)
     targets = distinct_targets(read_table(spark, folder, "target_users"))
-    overlap = rec.co_listener_overlap(listens, rec.seed_songs(listens, targets))
-    return overlap.groupBy("target_id", "overlap").agg(F.count(F.lit(1)).alias("n_users"))
+    return rec.overlap_histogram(listens, rec.seed_songs(listens, targets))
 
 
 def conflicting_listen_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,72 @@ def similar_users(listens: DataFrame, targets: DataFrame,
     return split_neighbours(listens, seeds, n_neighbours, exclude_self, hot_song_rows)
 
 
+def overlap_parts(listens: DataFrame, seeds: DataFrame,
+                  hot_song_rows: int = DEFAULTS.hot_song_rows) -> dict[str, DataFrame]:
+    """The two halves of the overlap, split at songs with ``hot_song_rows`` listen rows.
+
+    * ``plain``: ``(target_id, user_id, plain)``, overlap through ordinary songs;
+    * ``signature``: ``(target_id, sig)``, each target's hot seeds with weights;
+    * ``per_sig``: ``(sig, user_id, hot)``, overlap through the hot songs of a
+      signature, for every listener of them, computed once per signature.
+
+    overlap(t, u) = plain(t, u) + hot(sig(t), u), either term absent meaning 0.
+    Relations read by several branches are stored once, so each branch starts
+    from stored rows instead of re-running the scans and joins.
+    """
+    plays = valid_listens(listens).select("user_id", "song_id")
+    weights = materialise(
+        seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w")), "weights")
+    hot = materialise(plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+                      .where(F.col("n") >= hot_song_rows).select("song_id"), "hot_songs")
+    hot_weights = weights.join(hot, "song_id")
+    plain_weights = weights.join(hot, "song_id", "left_anti")
+    hot_plays = (plays.join(hot, "song_id").groupBy("user_id", "song_id")
+                 .agg(F.count(F.lit(1)).alias("m")))
+    plain = materialise(plain_weights.join(plays, "song_id").groupBy("target_id", "user_id")
+                        .agg(F.sum("w").alias("plain")), "plain_overlap")
+    signature = materialise(
+        hot_weights.groupBy("target_id")
+        .agg(F.array_sort(F.collect_list(F.struct("song_id", "w"))).alias("sig")), "signatures")
+    per_sig = materialise(
+        signature.select("sig").distinct()
+        .select("sig", F.explode("sig").alias("e"))
+        .select("sig", F.col("e.song_id").alias("song_id"), F.col("e.w").alias("w"))
+        .join(hot_plays, "song_id")
+        .groupBy("sig", "user_id").agg(F.sum(F.col("w") * F.col("m")).alias("hot")),
+        "signature_overlap")
+    return {"plain": plain, "signature": signature, "per_sig": per_sig}
+
+
+def overlap_histogram(listens: DataFrame, seeds: DataFrame,
+                      hot_song_rows: int = DEFAULTS.hot_song_rows) -> DataFrame:
+    """``(target_id, overlap, n_users)``: how many co-listeners share 1, 2, ... seed rows.
+
+    Exact, without listing every (target, co-listener) pair.  Listeners met
+    through ordinary songs are counted per target with their full overlap; a
+    signature's histogram over all listeners of its hot songs is computed once,
+    and each target subtracts the entries of its own plain co-listeners, who
+    were already counted with their full overlap.
+    """
+    parts = overlap_parts(listens, seeds, hot_song_rows)
+    plain, per_sig, signature = parts["plain"], parts["per_sig"], parts["signature"]
+    with_hot = (plain.join(signature, "target_id", "left")
+                .join(per_sig, ["sig", "user_id"], "left"))
+    count = F.count(F.lit(1))
+    direct = (with_hot.groupBy("target_id", (F.col("plain") + F.coalesce("hot", F.lit(0)))
+                               .alias("overlap")).agg(count.alias("n")))
+    correction = (with_hot.where(F.col("hot").isNotNull())
+                  .groupBy("target_id", F.col("hot").alias("overlap")).agg((-count).alias("n")))
+    shared = (signature.join(per_sig.groupBy("sig", F.col("hot").alias("overlap"))
+                             .agg(count.alias("n")), "sig")
+              .select("target_id", "overlap", "n"))
+    return (direct.unionByName(correction).unionByName(shared)
+            .groupBy("target_id", "overlap").agg(F.sum("n").alias("n_users"))
+            .where(F.col("n_users") > 0)
+            .select("target_id", F.col("overlap").cast("bigint").alias("overlap"),
+                    F.col("n_users").cast("bigint").alias("n_users")))
+
+
 def split_neighbours(listens: DataFrame, seeds: DataFrame, k: int = DEFAULTS.n_neighbours,
                      exclude_self: bool = False,
                      hot_song_rows: int = DEFAULTS.hot_song_rows) -> DataFrame:
@@ -135,35 +201,14 @@ def split_neighbours(listens: DataFrame, seeds: DataFrame, k: int = DEFAULTS.n_n
     answer.  A hit song in every target's seeds is then read once per
     signature instead of once per target.
     """
-    # Relations read by several branches are stored once: each branch then
-    # starts from stored rows instead of re-running the scans and joins.
-    plays = valid_listens(listens).select("user_id", "song_id")
-    weights = materialise(
-        seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w")), "weights")
-    hot = materialise(plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
-                      .where(F.col("n") >= hot_song_rows).select("song_id"), "hot_songs")
-    hot_weights = weights.join(hot, "song_id")
-    plain_weights = weights.join(hot, "song_id", "left_anti")
-    hot_plays = materialise(plays.join(hot, "song_id").groupBy("user_id", "song_id")
-                            .agg(F.count(F.lit(1)).alias("m")), "hot_plays")
-
-    plain = materialise(plain_weights.join(plays, "song_id").groupBy("target_id", "user_id")
-                        .agg(F.sum("w").alias("plain")), "plain_overlap")
-    plain_hot = (plain.select("target_id", "user_id").join(hot_plays, "user_id")
-                 .join(hot_weights, ["target_id", "song_id"])
-                 .groupBy("target_id", "user_id")
-                 .agg(F.sum(F.col("w") * F.col("m")).alias("hot")))
+    parts = overlap_parts(listens, seeds, hot_song_rows)
+    plain, per_sig, signature = parts["plain"], parts["per_sig"], parts["signature"]
+    plain_hot = (plain.select("target_id", "user_id").join(signature, "target_id")
+                 .join(per_sig, ["sig", "user_id"])
+                 .select("target_id", "user_id", "hot"))
     from_plain = (plain.join(plain_hot, ["target_id", "user_id"], "left")
                   .select("target_id", "user_id",
                           (F.col("plain") + F.coalesce("hot", F.lit(0))).alias("overlap")))
-
-    signature = (hot_weights.groupBy("target_id")
-                 .agg(F.array_sort(F.collect_list(F.struct("song_id", "w"))).alias("sig")))
-    per_sig = (signature.select("sig").distinct()
-               .select("sig", F.explode("sig").alias("e"))
-               .select("sig", F.col("e.song_id").alias("song_id"), F.col("e.w").alias("w"))
-               .join(hot_plays, "song_id")
-               .groupBy("sig", "user_id").agg(F.sum(F.col("w") * F.col("m")).alias("hot")))
     # One more per signature when the target itself is to be left out.
     best_hot = top_k(per_sig, ("hot", "user_id"), k + 1 if exclude_self else k,
                      group_by=["sig"])
