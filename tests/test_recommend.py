@@ -158,6 +158,12 @@ def test_split_neighbour_search_is_exact(spark, scale, hot_rows, exclude_self):
     plain = rec.similar_users(listens, targets, exclude_self=exclude_self, hot_song_rows=None)
     split = rec.similar_users(listens, targets, exclude_self=exclude_self,
                               hot_song_rows=hot_rows)
+    if hot_rows == 20:
+        # Few hot songs, many ordinary ones above the row threshold.
+        seeds = rec.seed_songs(listens, targets)
+        few = rec.split_neighbours(listens, seeds, exclude_self=exclude_self,
+                                   hot_song_rows=hot_rows, max_hot_songs=2)
+        assert sorted(map(tuple, few.collect())) == sorted(map(tuple, plain.collect()))
     assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in plain.collect())
 
 

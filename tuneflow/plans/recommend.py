@@ -50,9 +50,11 @@ class RecommenderParams:
     n_songs: int = 5
     n_tags: int = 5
     n_results: int = 20
-    # Songs with at least this many listen rows take the hot path of the
-    # neighbour search; None joins every seed song with all its listeners.
+    # Songs with at least this many listen rows, up to ``max_hot_songs`` of the
+    # most played, take the hot path of the neighbour search; None joins every
+    # seed song with all its listeners.
     hot_song_rows: int | None = 1000
+    max_hot_songs: int = 32
 
 
 DEFAULTS = RecommenderParams()
@@ -114,8 +116,14 @@ def similar_users(listens: DataFrame, targets: DataFrame,
 
 
 def overlap_parts(listens: DataFrame, seeds: DataFrame,
-                  hot_song_rows: int = DEFAULTS.hot_song_rows) -> dict[str, DataFrame]:
-    """The two halves of the overlap, split at songs with ``hot_song_rows`` listen rows.
+                  hot_song_rows: int = DEFAULTS.hot_song_rows,
+                  max_hot_songs: int = DEFAULTS.max_hot_songs) -> dict[str, DataFrame]:
+    """The two halves of the overlap, split at the hot songs.
+
+    Hot songs are the ``max_hot_songs`` most played songs among those with at
+    least ``hot_song_rows`` listen rows.  Few hot songs keep the number of
+    distinct signatures small; every other song takes the ordinary path, so
+    the bound decides only which path a song takes, never the result.
 
     * ``plain``: ``(target_id, user_id, plain)``, overlap through ordinary songs;
     * ``signature``: ``(target_id, sig)``, each target's hot seeds with weights;
@@ -129,8 +137,10 @@ def overlap_parts(listens: DataFrame, seeds: DataFrame,
     plays = valid_listens(listens).select("user_id", "song_id")
     weights = materialise(
         seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w")), "weights")
-    hot = materialise(plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
-                      .where(F.col("n") >= hot_song_rows).select("song_id"), "hot_songs")
+    song_rows = (plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+                 .where(F.col("n") >= hot_song_rows))
+    hot = materialise(top_k(song_rows, ("n", "song_id"), max_hot_songs).select("song_id"),
+                      "hot_songs")
     hot_weights = weights.join(hot, "song_id")
     plain_weights = weights.join(hot, "song_id", "left_anti")
     hot_plays = (plays.join(hot, "song_id").groupBy("user_id", "song_id")
@@ -151,7 +161,8 @@ def overlap_parts(listens: DataFrame, seeds: DataFrame,
 
 
 def overlap_histogram(listens: DataFrame, seeds: DataFrame,
-                      hot_song_rows: int = DEFAULTS.hot_song_rows) -> DataFrame:
+                      hot_song_rows: int = DEFAULTS.hot_song_rows,
+                      max_hot_songs: int = DEFAULTS.max_hot_songs) -> DataFrame:
     """``(target_id, overlap, n_users)``: how many co-listeners share 1, 2, ... seed rows.
 
     Exact, without listing every (target, co-listener) pair.  Listeners met
@@ -160,7 +171,7 @@ def overlap_histogram(listens: DataFrame, seeds: DataFrame,
     and each target subtracts the entries of its own plain co-listeners, who
     were already counted with their full overlap.
     """
-    parts = overlap_parts(listens, seeds, hot_song_rows)
+    parts = overlap_parts(listens, seeds, hot_song_rows, max_hot_songs)
     plain, per_sig, signature = parts["plain"], parts["per_sig"], parts["signature"]
     with_hot = (plain.join(signature, "target_id", "left")
                 .join(per_sig, ["sig", "user_id"], "left"))
@@ -181,27 +192,27 @@ def overlap_histogram(listens: DataFrame, seeds: DataFrame,
 
 def split_neighbours(listens: DataFrame, seeds: DataFrame, k: int = DEFAULTS.n_neighbours,
                      exclude_self: bool = False,
-                     hot_song_rows: int = DEFAULTS.hot_song_rows) -> DataFrame:
+                     hot_song_rows: int = DEFAULTS.hot_song_rows,
+                     max_hot_songs: int = DEFAULTS.max_hot_songs) -> DataFrame:
     """Exact top-``k`` neighbours without joining a hit song's audience per target.
 
     overlap(t, u) = sum over songs s of w(t, s) * m(u, s), where w counts t's seed
     rows of s and m counts u's listen rows of s.  Songs split in two:
 
-    * ordinary songs (fewer than ``hot_song_rows`` listen rows) are joined with
-      their listeners as usual, giving the co-listeners A_t and their partial
-      overlap, at most ``n_seeds * hot_song_rows`` rows per target;
+    * ordinary songs are joined with their listeners as usual, giving the
+      co-listeners A_t and their partial overlap;
     * hot songs contribute C(t, u) = sum over hot seeds h of w(t, h) * m(u, h),
       which depends on t only through its hot signature, the set of (h, w)
       pairs.  C is computed and ranked once per distinct signature, keeping its
       top ``k`` listeners X_sig by (C desc, user_id desc).
 
-    Any listener outside A_t and outside X_sig(t) has overlap C and at least k
+    Hot songs are chosen by ``overlap_parts``.  Any listener outside A_t and outside X_sig(t) has overlap C and at least k
     listeners ranked above it by C alone, whose true overlaps are no smaller,
     so the top k of A_t and X_sig(t), each with its exact overlap, is the exact
     answer.  A hit song in every target's seeds is then read once per
     signature instead of once per target.
     """
-    parts = overlap_parts(listens, seeds, hot_song_rows)
+    parts = overlap_parts(listens, seeds, hot_song_rows, max_hot_songs)
     plain, per_sig, signature = parts["plain"], parts["per_sig"], parts["signature"]
     plain_hot = (plain.select("target_id", "user_id").join(signature, "target_id")
                  .join(per_sig, ["sig", "user_id"])
@@ -279,21 +290,25 @@ def score_candidates(candidates: DataFrame, song_tags: DataFrame,
                      tag_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``(target_id, song_id, score)`` for every distinct candidate pair.
 
-    ``tag_counts`` is ``(target_id, tag, tag_count)``.  Only vocabulary tags the
-    target has met can add to a score, so those are joined first; candidate
-    pairs without any such tag are restored by an outer join with score 0.
+    ``tag_counts`` is ``(target_id, tag, tag_count)``.  Each target's weights
+    (its counts of its own vocabulary tags) become one map, whose size is
+    bounded by the vocabulary; each song's distinct tags become one array.  A
+    pair's score is then a sum of map lookups over the song's tags, evaluated in
+    generated code, so pairs are never multiplied out by tags.  Songs without
+    tags and targets without weights score 0.
     """
     pairs = candidates.select("target_id", "song_id").distinct()
-    song_tag_set = (song_tags.select("song_id", F.explode("tags").alias("tag"))
-                    .distinct())
-    weights = vocabulary.join(tag_counts, ["target_id", "tag"])
-    matched = (pairs.join(song_tag_set, "song_id")
-               .join(weights, ["target_id", "tag"])
-               .groupBy("target_id", "song_id")
-               .agg(F.sum("tag_count").cast("bigint").alias("score")))
-    return (pairs.join(matched, ["target_id", "song_id"], "left")
-            .select("target_id", "song_id",
-                    F.coalesce("score", F.lit(0)).cast("bigint").alias("score")))
+    song_sets = (song_tags.select("song_id", F.explode("tags").alias("tag")).distinct()
+                 .groupBy("song_id").agg(F.collect_list("tag").alias("tag_set")))
+    weights = (vocabulary.join(tag_counts, ["target_id", "tag"])
+               .groupBy("target_id")
+               .agg(F.map_from_entries(F.collect_list(F.struct("tag", "tag_count")))
+                    .alias("weights")))
+    score = F.aggregate(
+        F.coalesce("tag_set", F.array().cast("array<string>")), F.lit(0).cast("bigint"),
+        lambda acc, tag: acc + F.coalesce(F.try_element_at("weights", tag), F.lit(0)))
+    return (pairs.join(song_sets, "song_id", "left").join(weights, "target_id", "left")
+            .select("target_id", "song_id", score.cast("bigint").alias("score")))
 
 
 def exclude_heard(scores: DataFrame, listens: DataFrame) -> DataFrame:
@@ -327,7 +342,7 @@ def recommendation_stages(listens: DataFrame, targets: DataFrame, song_tags: Dat
                                     exclude_self)
     else:
         neighbours = split_neighbours(listens, seeds, params.n_neighbours, exclude_self,
-                                      params.hot_song_rows)
+                                      params.hot_song_rows, params.max_hot_songs)
     neighbours = keep("neighbours", neighbours)
     candidates = keep("candidates", candidate_songs(listens, neighbours, params.n_songs))
     vocabulary = keep("vocabulary", tag_vocabulary(candidates, song_tags, params.n_tags))

@@ -372,3 +372,25 @@ def write_song_tag_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'write_song_tag_lines')}/lines"
     write_delimited(song_tags, out, ["song_id"], list_column="tags")
     return spark.read.text(out, lineSep="\n").withColumnRenamed("value", "line")
+
+
+RECOMMENDATION_SONG_REACH_SQL = _with(*_UP_TO_RECS) + """
+SELECT song_id, count(*) AS n_targets, CAST(min(rank) AS BIGINT) AS best_rank,
+       CAST(sum(CASE WHEN rank = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_first,
+       round(avg(rank), 6) AS mean_rank
+FROM recs GROUP BY song_id"""
+
+
+def recommendation_song_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """How widely each song is recommended: targets reached, best and mean rank.
+
+    A song recommended to most targets, typically the hit that everyone's
+    neighbours play, shows the popularity bias of a run at a glance.
+    ``(song_id, n_targets, best_rank, n_first, mean_rank)``.
+    """
+    listens, targets, song_tags = _inputs(spark, folder)
+    recs = rec.recommend(listens, targets, song_tags)
+    return (recs.groupBy("song_id")
+            .agg(F.count(F.lit(1)).alias("n_targets"), F.min("rank").alias("best_rank"),
+                 F.sum((F.col("rank") == 1).cast("bigint")).alias("n_first"),
+                 F.round(F.avg("rank"), 6).alias("mean_rank")))
