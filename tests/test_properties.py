@@ -54,7 +54,7 @@ def _python_long(text: str):
 
 LINE_CHARS = st.text(alphabet=" ab\t\r\f #\"", max_size=24)
 NUMBER_TEXT = st.one_of(st.from_regex(r" ?[+-]?[0-9]{1,21} ?", fullmatch=True),
-                        st.text(alphabet=" 0123456789+-.,a٣", max_size=8))
+                        st.text(alphabet=" 0123456789+-.,a٣\r\n\t\u00a0", max_size=8))
 
 
 @settings(max_examples=5, deadline=None)

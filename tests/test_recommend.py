@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.matrix import matrix_multiply, shaped_multiply
@@ -196,3 +197,18 @@ def test_overlap_histogram_is_exact(spark, scale, hot_rows):
              .count().collect())
     split = rec.overlap_histogram(listens, seeds, hot_rows).collect()
     assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
+
+
+def test_scores_equal_matrix_product_on_candidate_pairs(example):
+    plays, targets, song_tags = example
+    st = rec.recommendation_stages(plays, targets, song_tags)
+    song_by_tag = (song_tags.select(F.col("song_id").alias("row_id"),
+                                    F.explode("tags").alias("col_id")).distinct()
+                   .withColumn("value", F.lit(1).cast("bigint")))
+    tag_by_target = (st["vocabulary"].join(st["tag_counts"], ["target_id", "tag"])
+                     .select(F.col("tag").alias("row_id"), F.col("target_id").alias("col_id"),
+                             F.col("tag_count").alias("value")))
+    product = {(r.row_id, r.col_id): r.value
+               for r in matrix_multiply(song_by_tag, tag_by_target).collect()}
+    for r in st["scores"].collect():
+        assert r.score == product.get((r.song_id, r.target_id), 0)

@@ -49,7 +49,7 @@ def test_split_fields(spark, line, fields):
 @pytest.mark.parametrize("text, value", [
     ("12", 12), (" 7 ", 7), ("-3", -3), ("+4", 4), ("12a", None), ("3.5", None),
     ("1,000", None), ("١٢", None), ("99999999999999999999", None), ("", None),
-    ("\t5", None),
+    ("\t5", None), ("12\r", None), ("12\n", None), ("\u00a012", None),
 ])
 def test_strict_long(spark, text, value):
     assert _one(spark, strict_long, text) == value

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 FIELD_SEP = "    "  # four spaces between fields
 WHITESPACE_RUN = "[ \\t\\n\\r\\f]+"  # the characters that separate words
-SIGNED_INTEGER = "^ *[+-]?[0-9]+ *$"  # ASCII digits, optional sign, padded by spaces
+SIGNED_INTEGER = "^ *[+-]?[0-9]+ *\\z"  # ASCII digits, optional sign, padded by spaces
 
 
 def _col(c: Column | str) -> Column:

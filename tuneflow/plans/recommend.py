@@ -102,17 +102,19 @@ def similar_users(listens: DataFrame, targets: DataFrame,
                   n_seeds: int = DEFAULTS.n_seeds,
                   n_neighbours: int = DEFAULTS.n_neighbours,
                   exclude_self: bool = False,
-                  hot_song_rows: int | None = DEFAULTS.hot_song_rows) -> DataFrame:
+                  hot_song_rows: int | None = DEFAULTS.hot_song_rows,
+                  max_hot_songs: int = DEFAULTS.max_hot_songs) -> DataFrame:
     """Seeds, overlap and neighbours in one plan: ``(target_id, user_id, overlap, rank)``.
 
-    With ``hot_song_rows`` set, songs with at least that many listen rows take
-    the hot-song path of ``split_neighbours``; ``None`` joins every seed song
-    with all its listeners.  Both give the same rows.
+    With ``hot_song_rows`` set, the most played songs (see ``overlap_parts``)
+    take the hot-song path of ``split_neighbours``; ``None`` joins every seed
+    song with all its listeners.  Both give the same rows.
     """
     seeds = seed_songs(listens, targets, n_seeds)
     if hot_song_rows is None:
         return top_neighbours(co_listener_overlap(listens, seeds), n_neighbours, exclude_self)
-    return split_neighbours(listens, seeds, n_neighbours, exclude_self, hot_song_rows)
+    return split_neighbours(listens, seeds, n_neighbours, exclude_self, hot_song_rows,
+                            max_hot_songs)
 
 
 def overlap_parts(listens: DataFrame, seeds: DataFrame,

@@ -23,7 +23,7 @@ from tuneflow.sources.tables import distinct_targets, load_listening, valid_list
 from tuneflow.sources.textio import write_delimited
 
 # ---------------------------------------------------------------------------
-# Reference SQL, built from shared steps.
+# Equivalent SQL, built from shared steps.
 
 _VALID = """valid AS (
   SELECT user_id, song_id, play_count FROM listens
