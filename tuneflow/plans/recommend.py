@@ -149,9 +149,9 @@ def overlap_parts(listens: DataFrame, seeds: DataFrame,
                  .agg(F.count(F.lit(1)).alias("m")))
     plain = materialise(plain_weights.join(plays, "song_id").groupBy("target_id", "user_id")
                         .agg(F.sum("w").alias("plain")), "plain_overlap")
-    signature = materialise(
-        hot_weights.groupBy("target_id")
-        .agg(F.array_sort(F.collect_list(F.struct("song_id", "w"))).alias("sig")), "signatures")
+    # At most one row per target with at most n_seeds entries: cheap to recompute.
+    signature = (hot_weights.groupBy("target_id")
+                 .agg(F.array_sort(F.collect_list(F.struct("song_id", "w"))).alias("sig")))
     per_sig = materialise(
         signature.select("sig").distinct()
         .select("sig", F.explode("sig").alias("e"))
