@@ -16,6 +16,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tuneflow import __version__
+
 # Settings every job relies on: adaptive execution (runtime broadcast decisions
 # from measured sizes, partition coalescing, skewed-join splitting), ANSI
 # arithmetic so 64-bit overflow fails instead of wrapping, and UTC timestamps.
@@ -52,19 +54,19 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder).  When neither is set, a local-mode session gets a new
-    temporary folder; a cluster session raises, because a machine-local
-    folder would not survive the loss of that machine.
+    The configured ``spark.checkpoint.dir`` itself, so the same folder is found
+    again after the application restarts; otherwise the context's checkpoint
+    folder.  When neither is set, a local-mode session gets a new temporary
+    folder; a cluster session raises, because a machine-local folder would not
+    survive the loss of that machine.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder on shared storage; "
@@ -113,7 +115,9 @@ def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for a streaming job reading ``source``.
 
     The same job over the same source always gets the same folder, so a
-    restarted query resumes from its checkpoint instead of starting over.
+    restarted query resumes from its checkpoint instead of starting over.  The
+    library version is part of the path: a release that changes a streaming
+    query's state starts a new checkpoint rather than resuming an old one.
     """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tuneflow/streams/{job}/{digest}"
+    return f"{shared_dir(spark)}/tuneflow/streams/v{__version__}/{job}/{digest}"
