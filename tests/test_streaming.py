@@ -56,3 +56,40 @@ def test_play_line_ingest_replaces_reloaded_lines(spark):
     after = {tuple(r) for r in jobs.streaming_play_line_ingest(spark, folder).collect()}
     assert after == {("plays_20260101_1.txt", 1, "u1", "s1", 3),
                      ("plays_20260101_1.txt", 2, "u2", "s2", 4)}
+
+
+RUN_TOTALS = """
+import sys
+from tuneflow.session import build_session
+from tuneflow.streaming import jobs
+spark = build_session(master="local[2]", shuffle_partitions=4,
+                      conf={"spark.checkpoint.dir": sys.argv[2]})
+rows = jobs.streaming_song_play_totals(spark, sys.argv[1]).collect()
+print("ROWS", sum(r.n_rows for r in rows), sum(r.total_plays for r in rows))
+spark.stop()
+"""
+
+
+def test_song_totals_resume_in_a_new_application(spark, small_dir):
+    import subprocess
+    import sys
+
+    listens = spark.read.parquet(os.path.join(small_dir, "listens.parquet"))
+    first, second = listens.randomSplit([0.5, 0.5], seed=5)
+    folder = tempfile.mkdtemp(prefix="tf-restart-")
+    shared = tempfile.mkdtemp(prefix="tf-restart-shared-")
+    table = os.path.join(folder, "listens.parquet")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+
+    def run() -> str:
+        done = subprocess.run([sys.executable, "-c", RUN_TOTALS, folder, shared], env=env,
+                              capture_output=True, text=True, timeout=600, check=True)
+        return [line for line in done.stdout.splitlines() if line.startswith("ROWS")][0]
+
+    first.write.parquet(table)
+    run()
+    second.write.mode("append").parquet(table)
+    counted = listens.where(F.col("song_id").isNotNull()).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("play_count"), F.lit(0))).first()
+    assert run() == f"ROWS {counted[0]} {counted[1]}"
