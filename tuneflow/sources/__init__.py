@@ -1,0 +1 @@
+"""Table loading, delimited text readers and writer, and landing-line parsers."""
