@@ -144,11 +144,13 @@ def overlap_parts(listens: DataFrame, seeds: DataFrame,
     hot = materialise(top_k(song_rows, ("n", "song_id"), max_hot_songs).select("song_id"),
                       "hot_songs")
     hot_weights = weights.join(hot, "song_id")
-    plain_weights = weights.join(hot, "song_id", "left_anti")
     hot_plays = (plays.join(hot, "song_id").groupBy("user_id", "song_id")
                  .agg(F.count(F.lit(1)).alias("m")))
-    plain = materialise(plain_weights.join(plays, "song_id").groupBy("target_id", "user_id")
-                        .agg(F.sum("w").alias("plain")), "plain_overlap")
+    # Ordinary seeds take the salted join of the exact overlap, so a song just
+    # below the hot set cannot pile its matches into one task either.
+    plain_seeds = seeds.select("target_id", "song_id").join(hot, "song_id", "left_anti")
+    plain = materialise(co_listener_counts(plays, plain_seeds)
+                        .withColumnRenamed("overlap", "plain"), "plain_overlap")
     # At most one row per target with at most n_seeds entries: cheap to recompute.
     signature = (hot_weights.groupBy("target_id")
                  .agg(F.array_sort(F.collect_list(F.struct("song_id", "w"))).alias("sig")))
