@@ -100,3 +100,37 @@ def personalised_rank(valid: DataFrame, targets: DataFrame, restart: float = 0.1
     for more in visits[1:]:
         everything = everything.unionByName(more)
     return everything.groupBy("target_id", "song_id").agg(F.sum("m").alias("score"))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """``(node, component)`` of every node in ``links(a, b)``: the smallest node it is joined to.
+
+    Alternates two steps until the links stay the same.  First every node hands
+    its larger neighbours to the smallest node around it, then its smaller ones
+    and itself.  Links so turn into stars around the smallest node of each
+    component, and the rounds grow with the logarithm of the longest chain.
+    """
+    def summary(edges: DataFrame) -> tuple:
+        mark = F.xxhash64("high", "low")
+        return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(mark)).first())
+
+    def stored(edges: DataFrame, label: str) -> DataFrame:
+        return materialise(edges.where("high != low").distinct(), label)
+
+    edges = stored(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")),
+                   "links")
+    before, now = None, summary(edges)
+    while now != before:
+        both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).union(
+            edges.select(F.col("low").alias("u"), F.col("high").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m"))
+        outer = (both.where("v > u").join(lowest, "u")
+                 .select(F.col("v").alias("high"), F.least("m", "u").alias("low")))
+        edges = stored(outer, "outer_links")
+        lowest = edges.groupBy("high").agg(F.min("low").alias("m"))
+        inner = (edges.join(lowest, "high").select(F.col("low").alias("high"), F.col("m").alias("low"))
+                 .union(lowest.select("high", F.col("m").alias("low"))))
+        edges = stored(inner, "inner_links")
+        before, now = now, summary(edges)
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
+        edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
