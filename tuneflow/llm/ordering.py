@@ -1,0 +1,52 @@
+"""Running totals over a global order, without gathering the rows in one task.
+
+A window without partitions puts the whole table into one task, and one over
+``source`` does so with a source that holds a third of the rows.  Here rows are
+range-sorted into slices; each slice is summed on its own, and the totals of the
+slices before it, one small row per slice and group, are added.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tuneflow.session import materialise
+
+
+def with_running_totals(df: DataFrame, order: Sequence[Column], values: dict[str, Column],
+                        group: str | None = None) -> DataFrame:
+    """Add each name of ``values``, the sum up to and including the row, and ``<name>_all``.
+
+    Rows are taken in the order of ``order``, within ``group`` if it is given;
+    a null group is a group like any other.  ``<name>_all`` is the sum over the
+    whole group.  ``order`` should tell all rows apart that differ, else ties
+    fall either way.  The rows are stored once, so pass only columns that the
+    result needs.
+    """
+    keys = [F.col(group)] if group else []
+    order_names = [f"__order{i}" for i in range(len(order))]
+    rows = df.withColumns({**dict(zip(order_names, order)), **values})
+    rows = rows.repartitionByRange(*keys, *[F.col(c) for c in order_names])
+    rows = materialise(rows.withColumn("__slice", F.spark_partition_id()), "slices")
+
+    slices = rows.groupBy(*keys, "__slice").agg(*[F.sum(v).alias(v) for v in values])
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        *[k.alias("__group") for k in keys], F.col("__slice").alias("__slice_id"),
+        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"__before_{v}") for v in values],
+        *[F.sum(v).over(whole).alias(f"{v}_all") for v in values])
+
+    within = (Window.partitionBy(*keys, "__slice").orderBy(*order_names)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same = F.col("__slice") == F.col("__slice_id")
+    if group:
+        same = same & F.col(group).eqNullSafe(F.col("__group"))
+    return (rows.withColumns({v: F.sum(v).over(within) for v in values})
+            .join(slices, same)
+            .withColumns({v: F.col(v) + F.col(f"__before_{v}") for v in values})
+            .drop("__group", "__slice", "__slice_id", *order_names,
+                  *[f"__before_{v}" for v in values]))
