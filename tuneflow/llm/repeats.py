@@ -25,7 +25,7 @@ def later_occurrences(windows: DataFrame, place: Sequence[str]) -> DataFrame:
     one task.
     """
     windows = materialise(windows, "windows")
-    here = F.struct(*place)
+    here = F.struct(*place) if len(place) > 1 else F.col(place[0])
     first = (windows.groupBy("window").agg(F.min(here).alias("first"), F.max(here).alias("last"))
              .where("first < last").drop("last"))
     return (windows.join(first, "window").where(here > F.col("first"))

@@ -30,7 +30,7 @@ def cells_for(expected: int) -> int:
 
 
 def cells_of(values: np.ndarray, cells: int) -> np.ndarray:
-    """The cells of every value, one array row for each sketch row."""
+    """The cells of every value, one array row for each row of the sketch."""
     return np.stack([(mix(values + np.uint64(row + 1)) & np.uint64(cells - 1))
                      + np.uint64(row * cells) for row in range(ROWS)])
 
