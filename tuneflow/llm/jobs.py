@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneflow.llm import (
+    byte_dedup,
     chunk_fingerprints,
     line_dedup,
     mixing,
@@ -108,6 +109,13 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("rejected_by").isNull().alias("kept"))
 
 
+def drop_copied_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its bytes, those in 100-byte strings that occur before, and what is left."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return byte_dedup.drop_repeated_bytes(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def drop_copied_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat, three or more in a row, from earlier ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
