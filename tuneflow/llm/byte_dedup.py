@@ -56,15 +56,12 @@ def _steps() -> np.ndarray:
 STEPS = _steps()
 
 
-def _dense_ranks(keys: list[np.ndarray]) -> np.ndarray:
-    """Ranks by several keys, the first one first; equal keys share a rank."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), bool)
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
+def _sorted(keys: np.ndarray, kind: str = "quicksort") -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys`` and the rank of each; equal keys share one."""
+    order = np.argsort(keys, kind=kind)
     ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(new) + 1
-    return ranks
+    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+    return order, ranks
 
 
 def repeated_windows(text: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -76,20 +73,29 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, width: int) -> np.nda
     eight = np.lib.stride_tricks.as_strided(padded, (len(padded) - 7, 8), (1, 1))
     words = np.ascontiguousarray(eight).view(">u8")[:, 0].astype(np.uint64)
 
-    # Ranks of the first 2 * PERIOD bytes at the places of the cover.
+    # Order by the first PERIOD bytes, from ranks of 8 and 16.
+    _, ranks = _sorted(words)
+    _, ranks = _sorted((ranks[:-8] << 32) | ranks[8:])
+    order, ranks = _sorted((ranks[:-PERIOD // 2] << 32) | ranks[PERIOD // 2:], kind="stable")
+
+    # Ranks of twice as many bytes, at the places of the cover only.
     sample = np.flatnonzero(np.isin(np.arange(len(text) + PERIOD) % PERIOD, COVER))
-    ranks = np.zeros(len(padded), np.int64)
-    ranks[sample] = _dense_ranks([words[sample + at] for at in range(0, PERIOD, 8)])
-    ranks[sample] = _dense_ranks([(ranks[sample] << 32) | ranks[sample + PERIOD]])
-
-    order = np.lexsort([words[starts + at] for at in range(PERIOD - 8, -8, -8)])
-    sorted_starts = starts[order]  # lexsort is stable, so ties stay in text order
-    new = np.ones(len(order), bool)
-    new[1:] = False
-    for at in range(0, PERIOD, 8):
-        word = words[sorted_starts + at]
-        new[1:] |= word[1:] != word[:-1]
-    group = np.cumsum(new)
+    far = np.zeros(len(padded), np.int64)
+    far[sample] = _sorted((ranks[sample] << 32) | ranks[sample + PERIOD])[1]
+
+    index = np.full(len(padded), -1)
+    index[starts] = np.arange(len(starts))
+    order = index[order]
+    order = order[order >= 0]
+    group = ranks[starts[order]]
+    tied = np.zeros(len(order), bool)
+    tied[1:] = group[1:] == group[:-1]
+    tied[:-1] |= tied[1:]
+    order = order[tied]
+    # Ties that also end alike come together, so that few unequal ones are left to compare.
+    both_ends = (group[tied] << 32) | ranks[starts[order] + width - PERIOD]
+    again, group = _sorted(both_ends, kind="stable")
+    order, group = order[again], group[again]
     repeated = np.zeros(len(starts), bool)
     at = order
     while len(at):
@@ -97,7 +103,7 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, width: int) -> np.nda
         pivot = starts[at[np.repeat(first, np.diff(np.append(first, len(at))))]]
         here = starts[at]
         steps = STEPS[here % PERIOD, pivot % PERIOD]
-        same = ranks[here + steps] == ranks[pivot + steps]
+        same = far[here + steps] == far[pivot + steps]
         # The ranks reach at least to 2 * PERIOD; the rest is compared as it is.
         for end in range(width, 2 * PERIOD, -8):
             same &= words[here + end - 8] == words[pivot + end - 8]

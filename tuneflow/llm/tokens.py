@@ -17,32 +17,50 @@ KNOWN_WORDS = 1 << 20  # encoded words that a worker process remembers
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer whose tokens never span white space.
+    """Encodes texts word by word with a tokenizer that lower-cases and never joins words.
 
-    Most words of a corpus recur, so each is encoded once and remembered.
+    Most words of a corpus recur, so each is encoded once and remembered.  ASCII
+    words need no normalising but lower case, and a comma or full stop after
+    letters is a token of its own; such words go straight to the tokenizer's
+    model, without what follows them.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``, as little-endian unsigned 32-bit numbers."""
         words = (text or "").encode().split()
         new = {word for word in words if word not in self.known}
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        if len(self.known) + 2 * len(new) > KNOWN_WORDS:
             self.known.clear()
             new = set(words)
         if new:
-            listed = list(new)
-            coded = self.tokenizer.encode_batch_fast([word.decode() for word in listed],
-                                                     add_special_tokens=False)
-            self.known.update((word, np.array(c.ids, "<u4").tobytes())
-                              for word, c in zip(listed, coded))
+            self._learn(new)
         return b"".join([self.known[word] for word in words])
 
+    def _learn(self, words: set[bytes]) -> None:
+        stems = {word: word.lower().rstrip(b".,") for word in words}
+        simple = {word: stem for word, stem in stems.items() if stem.isalpha()}  # ASCII letters
+        for stem in simple.values():
+            if stem not in self.known:
+                self.known[stem] = _packed([t.id for t in self.model.tokenize(stem.decode())])
+        rest = words - simple.keys() | {word[len(stem):] for word, stem in simple.items()}
+        listed = [word for word in rest if word not in self.known]
+        coded = self.tokenizer.encode_batch_fast([word.decode() for word in listed],
+                                                 add_special_tokens=False)
+        self.known.update((word, _packed(c.ids)) for word, c in zip(listed, coded))
+        self.known.update((word, self.known[stem] + self.known[word[len(stem):]])
+                          for word, stem in simple.items())
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
 
 def _encoder(definition: str) -> WordEncoder:
     """The encoder of this worker process; it outlives tasks in a module of its own."""
