@@ -104,3 +104,11 @@ def test_tag_suggestions_beat_popular_tags_on_held_out_songs(spark, mid_dir):
     baseline = sum(1 for s in songs for t in popular if t in truth[s])
     print(f"held-out hits {hits}, popular-tag hits {baseline}, chance {chance:.1f}")
     assert hits > 3 * chance
+
+
+def test_long_chains_of_listeners_converge(spark):
+    # Made up: listener i played songs i and i + 1, which makes one chain of 500 songs.
+    rows = [(f"u{i:03}", f"s{i + k:03}", 1) for i in range(499) for k in (0, 1)]
+    df = spark.createDataFrame(rows, "user_id string, song_id string, play_count bigint")
+    from tuneflow.operators.graph import connected_components
+    assert {(r.component, r.n_listeners) for r in connected_components(df).collect()} == {("s000", 499)}

@@ -79,3 +79,18 @@ def test_tokens_match_python(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "v string")
     got = [r[0] for r in df.select(tokens("v")).collect()]
     assert got == [[t for t in re.split(r"[ \t\n\r\f]+", x) if t] for x in lines]
+
+
+def test_hot_inner_index_is_split_and_exact(spark, monkeypatch):
+    from tuneflow.operators import matrix
+    monkeypatch.setattr(matrix, "BUCKET_CELLS", 7)
+    a = [(i, 1 if i % 3 else i % 5 + 2, i % 11 - 4) for i in range(90)]
+    b = [(1 if k % 2 else k % 5 + 2, k, k % 7 - 2) for k in range(40)]
+    schema = "row_id bigint, col_id bigint, value bigint"
+    expected = {}
+    for i, j, x in a:
+        for other, k, y in b:
+            if j == other:
+                expected[i, k] = expected.get((i, k), 0) + x * y
+    got = matrix.matrix_multiply(spark.createDataFrame(a, schema), spark.createDataFrame(b, schema))
+    assert {(r.row_id, r.col_id): r.value for r in got.collect()} == expected

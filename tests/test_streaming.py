@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -93,3 +94,27 @@ def test_song_totals_resume_in_a_new_application(spark, small_dir):
     counted = listens.where(F.col("song_id").isNotNull()).agg(
         F.count(F.lit(1)), F.coalesce(F.sum("play_count"), F.lit(0))).first()
     assert run() == f"ROWS {counted[0]} {counted[1]}"
+
+
+def test_old_files_and_replaced_tables_count(spark, small_dir):
+    listens = spark.read.parquet(os.path.join(small_dir, "listens.parquet")).where(
+        F.col("song_id").isNotNull())
+    first, second = listens.randomSplit([0.5, 0.5], seed=5)
+    folder = tempfile.mkdtemp(prefix="tf-stream-")
+    table = os.path.join(folder, "listens.parquet")
+    first.coalesce(1).write.parquet(table)
+    jobs.streaming_song_play_totals(spark, folder)
+    known = set(os.listdir(table))
+    second.coalesce(1).write.mode("append").parquet(table)
+    month_ago = time.time() - 30 * 86400
+    for name in set(os.listdir(table)) - known:
+        os.utime(os.path.join(table, name), (month_ago, month_ago))
+    rows = sum(r.n_rows for r in jobs.streaming_song_play_totals(spark, folder).collect())
+    assert rows == listens.count()
+
+    folder = tempfile.mkdtemp(prefix="tf-stream-")
+    table = os.path.join(folder, "listens.parquet")
+    for part in (first, listens):  # the same file name, with other rows
+        part.toPandas().to_parquet(table)
+        rows = sum(r.n_rows for r in jobs.streaming_song_play_totals(spark, folder).collect())
+        assert rows == part.count()

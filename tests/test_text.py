@@ -175,3 +175,12 @@ def test_quality_report_agrees_with_parsers(spark, mid_dir):
         F.sum("n_valid").alias("v"), F.sum("n_quarantined").alias("q")).first()
     assert report.v == landing.parse_play_lines(lines).count()
     assert report.q == landing.quarantine_play_lines(lines).count()
+
+
+def test_records_with_another_number_of_fields_fail(spark, tmp_path):
+    from pyspark.sql.types import StructType
+    for i, line in enumerate(["a", "a    1    extra"]):  # made-up short and long records
+        path = tmp_path / f"plays{i}.txt"
+        path.write_text(line + "\n")
+        with pytest.raises(Exception, match="expected 2 fields"):
+            read_delimited(spark, str(path), StructType.fromDDL("user_id string, n long")).collect()

@@ -15,37 +15,20 @@ from pyspark.sql import functions as F
 from tuneflow.session import materialise
 
 
-def _edges(valid: DataFrame) -> DataFrame:
-    return valid.select("user_id", "song_id").distinct()
-
-
-def connected_components(valid: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(valid: DataFrame) -> DataFrame:
     """``(user_id, component, n_listeners)`` for every listener.
 
     ``component`` is the smallest song id (byte order) in the listener's
-    connected component.  Min-label propagation: songs start labelled with their
-    own id; each round a listener takes the smallest label of its songs and a
-    song the smallest label of its listeners, until no song label changes.
-    Rounds grow with the graph's diameter, not its size.
+    connected component.
     """
-    edges = materialise(_edges(valid), "component_edges")
-    song_label = edges.select("song_id").distinct().withColumn("label", F.col("song_id"))
-    user_label = None
-    for _ in range(max_iterations):
-        user_label = materialise(edges.join(song_label, "song_id").groupBy("user_id")
-                                 .agg(F.min("label").alias("label")), "user_labels")
-        new_song = materialise(edges.join(user_label, "user_id").groupBy("song_id")
-                               .agg(F.min("label").alias("label")), "song_labels")
-        changed = (new_song.join(song_label.withColumnRenamed("label", "old"), "song_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        song_label = new_song
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    sizes = user_label.groupBy("label").agg(F.count(F.lit(1)).alias("n_listeners"))
-    return (user_label.join(sizes, "label")
-            .select("user_id", F.col("label").alias("component"), "n_listeners"))
+    # Marked so that songs and listeners differ and every song sorts before any listener.
+    links = valid.select(F.concat(F.lit("0"), "song_id").alias("a"),
+                         F.concat(F.lit("1"), "user_id").alias("b")).distinct()
+    labels = component_labels(links).where(F.col("node").startswith("1")).select(
+        F.expr("substring(node, 2)").alias("user_id"),
+        F.expr("substring(component, 2)").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_listeners"))
+    return labels.join(sizes, "component").select("user_id", "component", "n_listeners")
 
 
 def personalised_rank(valid: DataFrame, targets: DataFrame, restart: float = 0.15,

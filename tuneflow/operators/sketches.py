@@ -26,6 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneflow.session import materialise
+
 # The per-partition summary runs in Python workers.  Shipping this module's
 # functions by value means workers need only numpy and pandas, not this
 # package on their path.
@@ -91,7 +93,7 @@ def frequent_items(items: DataFrame, column: str | Column, min_share: float,
     value = F.col(column) if isinstance(column, str) else column
     elements = items.select(value.cast("string").alias("item")).where(F.col("item").isNotNull())
     summaries = elements.mapInPandas(_misra_gries(k), "item string, n bigint")
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
+    merged = materialise(summaries.groupBy("item").agg(F.sum("n").alias("n")), "summaries")
     total = merged.where(F.col("item").isNull()).select("n")
     # One scalar: the element count, needed for the share threshold.
     n_total = (total.first() or [0])[0] or 0

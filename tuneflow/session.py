@@ -48,7 +48,9 @@ def build_session(master: str | None = None, app_name: str = "tuneflow",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """One process on one machine; ``local-cluster`` starts executors of its own."""
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -34,14 +34,29 @@ from tuneflow.session import stream_dir
 from tuneflow.sources import landing
 
 
+OLDEST_FILE = "36500d"  # a hundred years: no landed file is too old
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    return fs.getFileStatus(hadoop_path)
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """What a stream's checkpoint belongs to.
+
+    A folder gains files and keeps its checkpoint.  A table in a single file can
+    only be replaced, which makes it another source: its totals start anew.
+    """
+    status = _status(spark, path)
+    if status.isDirectory():
+        return path
+    return f"{path}?{status.getLen()}-{status.getModificationTime()}"
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -49,11 +64,14 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
 
     A folder is watched for new files.  A single file is streamed by watching
     its folder with a file-name filter, as a landing folder with one file would be.
+    Files count whatever their date: by default Spark skips those a week older
+    than the newest one seen.
     """
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFileAge", OLDEST_FILE))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _is_directory(spark, path):
+    if _status(spark, path).isDirectory():
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or "/")
@@ -101,7 +119,7 @@ def streaming_play_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
     loaded again replaces its earlier lines, and keeps the valid ones.
     """
     source = table_path(folder, "export_lines")
-    base = stream_dir(spark, "streaming_play_line_ingest", source)
+    base = stream_dir(spark, "streaming_play_line_ingest", source_version(spark, source))
     lines = read_stream(spark, source).where(landing.has_role("plays"))
     parsed = landing.parse_play_fields(lines)
     append_rows(parsed, f"{base}/parsed", f"{base}/checkpoint_parsed")
@@ -124,7 +142,7 @@ def ingested_play_lines(spark: SparkSession, parsed_path: str) -> DataFrame:
 def streaming_song_play_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-song listen-row counts and play totals over the play table stream."""
     source = table_path(folder, "listens")
-    base = stream_dir(spark, "streaming_song_play_totals", source)
+    base = stream_dir(spark, "streaming_song_play_totals", source_version(spark, source))
     totals = (read_stream(spark, source).where(F.col("song_id").isNotNull())
               .groupBy("song_id")
               .agg(F.count(F.lit(1)).alias("n_rows"),
@@ -137,7 +155,7 @@ def streaming_song_play_totals(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word count over landing lines, kept current as lines stream in."""
     source = table_path(folder, "export_lines")
-    base = stream_dir(spark, "streaming_line_token_counts", source)
+    base = stream_dir(spark, "streaming_line_token_counts", source_version(spark, source))
     counts = (read_stream(spark, source).select(F.explode(tokens("line")).alias("token"))
               .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
     update_aggregate(counts, f"{base}/counts", f"{base}/checkpoint")
@@ -147,7 +165,7 @@ def streaming_line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def lines_per_file_date(spark: SparkSession, folder: str) -> DataFrame:
     """Per nominal file date and role: lines landed and the last load time, late files too."""
     source = table_path(folder, "export_lines")
-    base = stream_dir(spark, "lines_per_file_date", source)
+    base = stream_dir(spark, "lines_per_file_date", source_version(spark, source))
     update_aggregate(landing.lines_per_file_date(read_stream(spark, source)),
                      f"{base}/per_date", f"{base}/checkpoint")
     return current_values(spark, f"{base}/per_date", ["file_date", "role"],
