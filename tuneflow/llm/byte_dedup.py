@@ -38,7 +38,7 @@ GRAM = 16  # bytes that make an anchor
 PERIOD = 32
 COVER = (0, 1, 2, 3, 7, 11, 19)  # differences of these give every number below PERIOD
 LONGEST_RUN = 2048  # windows of one stretch
-BLOCK = 2 << 20  # bytes of text that a task sorts together, more only for a single bucket
+BLOCK = 1 << 17  # bytes sorted together, small enough for processor caches; more for one bucket
 SEEN = 1 << 18  # stretches that a task remembers to recognise copies before they travel
 BYTE_VALUES = mix(np.arange(2001, 2257, dtype=np.uint64))
 STRETCHES = "anchor long, doc_id long, text_key long, start int, windows int, stretch binary"
