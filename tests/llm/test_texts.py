@@ -181,3 +181,19 @@ def test_trees_recognise_held_out_urls(spark):
     known, held = urls.randomSplit([0.7, 0.3], 1)
     judged = url_filter.fit_urls(known).predict(held.withColumnRenamed("blocked", "truth"))
     assert judged.where("truth = blocked").count() >= 0.95 * held.count()
+
+
+def test_word_encoder_agrees_with_the_tokenizer():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    rng = random.Random(2)
+    # Letters strewn at random, made up for the test, with characters of every odd kind.
+    signs = (tokens.LETTERS + tokens.LETTERS.upper() + 2 * tokens.MARKS + 4 * " " + "\n\t×÷'’0１日Σςſ\u212a\u0301\x00\x85"
+             + 20 * "estrnaio")
+    texts = ["".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(20_000)]
+    texts += ["", " ", " a", "é", "ß", "it's", "a..b", "etaoin" * 20_000]
+    for text, coded in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        assert encoder.encode(text) == np.array(coded.ids, "<u4").tobytes(), text

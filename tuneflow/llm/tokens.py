@@ -14,48 +14,111 @@ from tuneflow.llm.documents import map_documents
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 KNOWN_WORDS = 1 << 20  # encoded words that a worker process remembers
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+MARKS = ',.!?-:;()"'  # tokens of their own when they stand alone
+WORD_END = "</w>"
+LEAD = "é".encode()[0]  # begins every letter beyond ASCII in LETTERS, so it ends none
+NONE = 255
+
+
+class Latin:
+    """Numbers below 128 for the bytes of Latin text, apart for those that end a word.
+
+    In a vocabulary with word ends the last byte of a word is another symbol than
+    the same byte inside.  With a number for each, written as ASCII characters, a
+    byte-level encoder can work on such a vocabulary.  Capitals share the numbers
+    of small letters.
+    """
+
+    letters = sorted({byte for c in LETTERS for byte in c.encode()})
+    last = [*letters, *MARKS.encode()]
+    last.remove(LEAD)
+    inside, ending = np.full(256, NONE, np.uint8), np.full(256, NONE, np.uint8)
+    inside[letters] = np.arange(len(letters))
+    gap = len(letters)
+    ending[last] = np.arange(gap + 1, gap + 1 + len(last))
+    for _table in (inside, ending):
+        _table[ord("A"):ord("Z") + 1] = _table[ord("a"):ord("z") + 1]
+        _table[0x80:0x9F] = _table[0xA0:0xBF]  # second bytes of À to Þ and à to þ
+    is_letter = inside != NONE
+    is_space = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+    is_mark = np.isin(np.arange(256), list(MARKS.encode()))
+    pattern = f"[\\x00-\\x{gap - 1:02x}]*[\\x{gap + 1:02x}-\\x{gap + len(last):02x}]"
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that lower-cases and never joins words.
+    """Encodes texts with a tokenizer that lower-cases and never joins words.
 
-    Most words of a corpus recur, so each is encoded once and remembered.  ASCII
-    words need no normalising but lower case, and a comma or full stop after
-    letters is a token of its own; such words go straight to the tokenizer's
-    model, without what follows them.
+    Its vocabulary must number tokens in the order of their merges.  Words of
+    Latin letters and single punctuation marks, the bulk of most corpora, go to a
+    faster encoder with the same vocabulary.  The tokenizer itself encodes all
+    other words, each once: they are remembered.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
+        import tiktoken
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.latin = tiktoken.Encoding("latin", pat_str=Latin.pattern, special_tokens={},
+                                       mergeable_ranks=self._latin_ranks())
+
+    def _latin_ranks(self) -> dict[bytes, int]:
+        """The tokens that consist of Latin letters and marks, in the numbers of ``Latin``."""
+        symbols = {}  # how the tokenizer writes a byte
+        for c in LETTERS + MARKS:
+            (shown, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(c)
+            symbols.update(zip(shown, c.encode()))
+        ranks = {}
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            stem = token.removesuffix(WORD_END)
+            if stem and all(symbol in symbols for symbol in stem):
+                data = [symbols[symbol] for symbol in stem]
+                final = Latin.ending if stem != token else Latin.inside
+                ranks[bytes([*Latin.inside[data[:-1]], final[data[-1]]])] = number
+        return {token: number for token, number in ranks.items() if NONE not in token}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``, as little-endian unsigned 32-bit numbers."""
-        words = (text or "").encode().split()
+        raw = (text or "").encode() + b" "
+        data = np.frombuffer(raw, np.uint8)
+        letter, mark, space = Latin.is_letter[data], Latin.is_mark[data], Latin.is_space[data]
+        ends = mark.copy()
+        ends[:-1] |= letter[:-1] & ~letter[1:]
+        coded = np.where(ends, Latin.ending[data], Latin.inside[data])
+        coded[space] = Latin.gap
+        odd = coded == NONE
+        odd[1:] |= mark[1:] & mark[:-1]
+        odd[1:] |= (data[:-1] == LEAD) & ((data[1:] == 0x97) | (data[1:] == 0xB7))  # × and ÷
+        if not odd.any():
+            return self._encode_latin(coded)
+        gaps = np.flatnonzero(space)
+        which = np.unique(np.searchsorted(gaps, np.flatnonzero(odd)))
+        stops = gaps[which].tolist()
+        starts = np.where(which > 0, gaps[which - 1] + 1, 0).tolist()
+        words = [raw[start:stop] for start, stop in zip(starts, stops)]
+        self._learn(words)
+        parts, at = [], 0
+        for start, stop, word in zip(starts, stops, words):
+            if start > at + 1:
+                parts.append(self._encode_latin(coded[at:start]))
+            parts.append(self.known[word])
+            at = stop
+        return b"".join([*parts, self._encode_latin(coded[at:])])
+
+    def _encode_latin(self, coded: np.ndarray) -> bytes:
+        return _packed(self.latin.encode_ordinary(coded.tobytes().decode("ascii")))
+
+    def _learn(self, words: list[bytes]) -> None:
         new = {word for word in words if word not in self.known}
-        if len(self.known) + 2 * len(new) > KNOWN_WORDS:
+        if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = set(words)
-        if new:
-            self._learn(new)
-        return b"".join([self.known[word] for word in words])
-
-    def _learn(self, words: set[bytes]) -> None:
-        stems = {word: word.lower().rstrip(b".,") for word in words}
-        simple = {word: stem for word, stem in stems.items() if stem.isalpha()}  # ASCII letters
-        for stem in simple.values():
-            if stem not in self.known:
-                self.known[stem] = _packed([t.id for t in self.model.tokenize(stem.decode())])
-        rest = words - simple.keys() | {word[len(stem):] for word, stem in simple.items()}
-        listed = [word for word in rest if word not in self.known]
+        listed = list(new)
         coded = self.tokenizer.encode_batch_fast([word.decode() for word in listed],
                                                  add_special_tokens=False)
         self.known.update((word, _packed(c.ids)) for word, c in zip(listed, coded))
-        self.known.update((word, self.known[stem] + self.known[word[len(stem):]])
-                          for word, stem in simple.items())
 
 
 def _packed(ids: list[int]) -> bytes:
