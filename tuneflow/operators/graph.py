@@ -9,11 +9,15 @@ and a lost executor only recomputes the last step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneflow.session import materialise
 
+PART_EDGES = 10_000  # edges of one node that are summed up in one go
+
 
 def connected_components(valid: DataFrame) -> DataFrame:
     """``(user_id, component, n_listeners)`` for every listener.
@@ -32,57 +36,78 @@ def connected_components(valid: DataFrame) -> DataFrame:
 
 
 def personalised_rank(valid: DataFrame, targets: DataFrame, restart: float = 0.15,
-                      steps: int = 6, min_mass: float = 1e-4) -> DataFrame:
+                      walkers: int = 1000, rounds: int = 12, seed: int = 17) -> DataFrame:
     """Random walk with restarts from each target: ``(target_id, song_id, score)``.
 
-    A walker at a listener moves to one of its songs, and at a song to one of its
-    listeners, in proportion to play counts; at every step it returns to its
-    target with probability ``restart``.  A song's score is the total
-    probability of visiting it over ``steps`` listener-song-listener rounds.
-
-    Approximation, the usual push-style one: probability below ``min_mass`` is
-    dropped after each move, and an edge whose share of its node's plays is
-    below ``min_mass / (1 - restart)`` is never followed, since no walker's
-    probability (at most 1) could carry ``min_mass`` along it.  A node then has
-    at most ``(1 - restart) / min_mass`` followed edges, so a hit song's
-    audience is never expanded for every target, and the state per target stays
-    bounded by ``1 / min_mass`` entries.
+    Every target sends out ``walkers`` walkers.  In each round a walker moves from
+    its listener to one of the listener's songs and on to one of that song's
+    listeners.  Edges are picked with probability proportional to the logarithm
+    of their plays, so that one huge count can't swallow a song.  Instead of
+    sending walkers back, a visit counts as much as the probability that no move
+    so far was a restart; scores of a target add up to 1.  The rounds left out
+    would weigh ``(1 - restart) ** (2 * rounds)`` in all, 2 % by default.
+
+    No edge is too weak to be followed, and the work per target does not depend
+    on how many listeners a song has.  Reruns agree.
     """
-    weights = (valid.where(F.col("play_count") > 0)
-               .groupBy("user_id", "song_id").agg(F.sum("play_count").alias("w")))
-    # Out-weights come from grouped totals joined back, not from a window, so a
-    # hit song's listeners are never gathered into one task.
-    user_total = weights.groupBy("user_id").agg(F.sum("w").alias("total"))
-    song_total = weights.groupBy("song_id").agg(F.sum("w").alias("total"))
-    share = F.col("w") / F.col("total")
-    floor = min_mass / (1 - restart)
-    user_out = materialise(weights.join(user_total, "user_id").where(share >= floor).select(
-        "user_id", "song_id", share.alias("p")), "user_out")
-    song_out = materialise(weights.join(song_total, "song_id").where(share >= floor).select(
-        "song_id", "user_id", share.alias("p")), "song_out")
-
-    back = targets.select("target_id", F.col("target_id").alias("user_id"),
-                          F.lit(restart).alias("m"))
-    at_user = targets.select("target_id", F.col("target_id").alias("user_id"),
-                             F.lit(1.0).alias("m"))
+    plays = (valid.where(F.col("play_count") > 0).groupBy("user_id", "song_id")
+             .agg(F.sum(F.col("play_count").cast("double")).alias("plays")))
+    # Whole numbers, because their sums do not depend on the order of rows.
+    edges = materialise(plays.select(
+        "user_id", "song_id", F.round(1000 * F.log1p("plays")).cast("long").alias("w")), "edges")
+    listeners, songs = _node_sizes(edges, "user"), _node_sizes(edges, "song")
+    edges = edges.join(listeners, "user_id").join(songs, "song_id")
+    to_song = materialise(_slots(edges, "user", "song"), "to_song")
+    to_listener = materialise(_slots(edges, "song", "user"), "to_listener")
+
+    def move(state: DataFrame, slots: DataFrame, node: str, step: int) -> DataFrame:
+        draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "target_id", "walker"),
+                      F.col(f"{node}_total"))
+        drawn = state.withColumn("draw", draw).select(
+            "target_id", "walker", "draw", f"{node}_id",
+            F.expr(f"draw div {node}_width").alias("slot"))
+        return drawn.join(slots, [f"{node}_id", "slot"]).where("draw >= low and draw < high")
+
+    at = targets.join(listeners, F.col("target_id") == F.col("user_id")).withColumn(
+        "walker", F.explode(F.sequence(F.lit(1), F.lit(walkers))))
     visits = []
-    for step in range(steps):
-        # Only the listener side is stored; a song step is one join away from it.
-        at_song = (at_user.join(user_out, "user_id").groupBy("target_id", "song_id")
-                   .agg(F.sum(F.col("m") * F.col("p") * (1 - restart)).alias("m"))
-                   .where(F.col("m") >= min_mass))
-        visits.append(at_song)
-        if step == steps - 1:
-            break
-        moved = (at_song.join(song_out, "song_id").groupBy("target_id", "user_id")
-                 .agg(F.sum(F.col("m") * F.col("p") * (1 - restart)).alias("m"))
-                 .where(F.col("m") >= min_mass))
-        at_user = materialise(moved.unionByName(back).groupBy("target_id", "user_id")
-                              .agg(F.sum("m").alias("m")), "walk_listeners")
-    everything = visits[0]
-    for more in visits[1:]:
-        everything = everything.unionByName(more)
-    return everything.groupBy("target_id", "song_id").agg(F.sum("m").alias("score"))
+    for number in range(rounds):
+        at_song = move(at, to_song, "user", 2 * number).select(
+            "target_id", "walker", "song_id", "song_total", "song_width")
+        at_song = materialise(at_song, "walk_songs")
+        visits.append(at_song.groupBy("target_id", "song_id").agg(
+            (F.count(F.lit(1)) * (1 - restart) ** (2 * number)).alias("score")))
+        at = move(at_song, to_listener, "song", 2 * number + 1)
+    whole = walkers * sum((1 - restart) ** (2 * number) for number in range(rounds))
+    return reduce(DataFrame.unionByName, visits).groupBy("target_id", "song_id").agg(
+        (F.sum("score") / whole).alias("score"))
+
+
+def _node_sizes(edges: DataFrame, node: str) -> DataFrame:
+    """Total weight, number and mean weight of each node's edges."""
+    return edges.groupBy(f"{node}_id").agg(
+        F.sum("w").alias(f"{node}_total"), F.count(F.lit(1)).alias(f"{node}_edges"),
+        F.expr("sum(w) div count(1)").alias(f"{node}_width"))
+
+
+def _slots(edges: DataFrame, node: str, other: str) -> DataFrame:
+    """The edges of each node laid end to end and cut into slots of the mean weight.
+
+    A number below the node's total weight then picks an edge with one look into
+    one slot, which holds few edges.  The running sum over a node's edges is taken
+    in parts of about ``PART_EDGES``, so a hit song is spread over many tasks.
+    """
+    key, to = f"{node}_id", f"{other}_id"
+    parts = edges.withColumn("part", F.pmod(
+        F.xxhash64(to), F.expr(f"{node}_edges div {PART_EDGES} + 1")))
+    ends = parts.groupBy(key, "part").agg(F.sum("w").alias("part_w")).select(
+        key, "part", (F.sum("part_w").over(Window.partitionBy(key).orderBy("part"))
+                      - F.col("part_w")).alias("before"))
+    inside = F.sum("w").over(Window.partitionBy(key, "part").orderBy(to))
+    laid = parts.join(ends, [key, "part"]).withColumn("high", F.col("before") + inside).withColumn(
+        "low", F.col("high") - F.col("w"))
+    return laid.select(key, to, "low", "high", f"{other}_total", f"{other}_width", F.explode(
+        F.expr(f"sequence(low div {node}_width, (high - 1) div {node}_width)")).alias("slot"))
 
 
 def component_labels(links: DataFrame) -> DataFrame:
