@@ -37,7 +37,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target shares."""
-    rows = docs.select("doc_id", "source", jobs.word_count().alias("size"))
+    rows = materialise(docs.select("doc_id", "source", jobs.word_count().alias("size")), "sizes")
     mixed = mixing.mix_sources(rows, F.col("doc_id"), jobs.SOURCE_WEIGHTS)
     taken = mixed.where("copies > 0").select(
         F.col("doc_id").alias("__doc"), F.expr("explode(sequence(1, copies))").alias("__copy"))

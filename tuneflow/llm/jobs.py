@@ -75,7 +75,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, folder, "documents").select(
         "doc_id", "source", word_count().alias("size"), text_key().alias("key"))
-    mixed = mixing.mix_sources(docs, F.struct("doc_id", "key"), SOURCE_WEIGHTS)
+    # Stored, because every step of the mix reads the sizes and counting words is what costs.
+    mixed = mixing.mix_sources(materialise(docs, "sizes"), F.struct("doc_id", "key"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
