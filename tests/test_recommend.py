@@ -181,6 +181,20 @@ def test_split_neighbour_search_with_a_song_everyone_played(spark):
     assert len(split) == 300
 
 
+def test_hot_songs_cost_a_row_per_signature_and_profile(spark):
+    # Made-up listeners: 2,000 people in 5 groups, each group with its own four of 10 hot songs.
+    rows = [(f"u{i:04d}", f"h{(i % 5 + j) % 10}", 4 - j) for i in range(2000) for j in range(4)]
+    plays = spark.createDataFrame(rows, "user_id string, song_id string, play_count bigint")
+    targets = plays.select(F.col("user_id").alias("target_id")).distinct()
+    seeds = rec.seed_songs(plays, targets)
+    parts = rec.overlap_parts(plays, seeds, hot_song_rows=400)
+    assert parts.plain.count() == 0
+    assert parts.matches.count() == 5 * 5 - 2  # groups 0 and 4 share no song
+    best = rec.best_by_hot_songs(parts, 3).orderBy("sig", F.desc("user_id")).collect()
+    assert len(best) == 5 * 3
+    assert {r.hot for r in best} == {4}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("hot_rows", [20, 1000])
 def test_overlap_histogram_is_exact(spark, scale, hot_rows):

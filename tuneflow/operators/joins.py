@@ -70,8 +70,13 @@ def co_listener_counts(listens: DataFrame, seeds: DataFrame,
     join emits one row per listen row rather than per seed copy, and the count
     is summed inside the join's own tasks before the rows are shuffled.
     """
-    weighted = seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w"))
-    salted_seeds, salted_listens = _salted(listens, weighted, salt_buckets)
+    weights = seeds.groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("w"))
+    return weighted_overlap(listens, weights, salt_buckets)
+
+
+def weighted_overlap(listens: DataFrame, weights: DataFrame, salt_buckets: int = 16) -> DataFrame:
+    """``co_listener_counts`` for seeds already collapsed to ``(target_id, song_id, w)``."""
+    salted_seeds, salted_listens = _salted(listens, weights, salt_buckets)
     return (salted_seeds.join(salted_listens, ["song_id", "salt"])
             .groupBy("target_id", "user_id")
             .agg(F.sum("w").cast("bigint").alias("overlap")))

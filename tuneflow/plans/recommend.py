@@ -27,12 +27,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneflow.functions.lists import head
 from tuneflow.operators.aggregations import user_tag_counts
-from tuneflow.operators.joins import candidate_tags, co_listener_counts, co_listeners
+from tuneflow.operators.joins import (
+    candidate_tags,
+    co_listener_counts,
+    co_listeners,
+    weighted_overlap,
+)
 from tuneflow.operators.ranking import top_k
 from tuneflow.session import materialise
 from tuneflow.sources.tables import valid_listens
@@ -117,24 +122,33 @@ def similar_users(listens: DataFrame, targets: DataFrame,
                             max_hot_songs)
 
 
+@dataclass(frozen=True)
+class OverlapParts:
+    """The overlap of targets and listeners in two halves, split at the hot songs.
+
+    overlap(t, u) = plain(t, u) + hot(signature of t, profile of u), either term
+    absent meaning 0.
+    """
+
+    plain: DataFrame  # (target_id, user_id, plain): overlap through ordinary songs
+    signatures: DataFrame  # (target_id, sig): which hot songs the target has as seeds, how often
+    profiles: DataFrame  # (user_id, profile): which hot songs the listener played, how often
+    matches: DataFrame  # (sig, profile, hot, members): overlap through hot songs, listeners it holds for
+
+
 def overlap_parts(listens: DataFrame, seeds: DataFrame,
                   hot_song_rows: int = DEFAULTS.hot_song_rows,
-                  max_hot_songs: int = DEFAULTS.max_hot_songs) -> dict[str, DataFrame]:
-    """The two halves of the overlap, split at the hot songs.
+                  max_hot_songs: int = DEFAULTS.max_hot_songs) -> OverlapParts:
+    """The overlap, without listing the audience of a hot song.
 
     Hot songs are the ``max_hot_songs`` most played songs among those with at
-    least ``hot_song_rows`` listen rows.  Few hot songs keep the number of
-    distinct signatures small; every other song takes the ordinary path, so
+    least ``hot_song_rows`` listen rows.  Few hot songs keep the numbers of
+    signatures and profiles small; every other song takes the ordinary path, so
     the bound decides only which path a song takes, never the result.
 
-    * ``plain``: ``(target_id, user_id, plain)``, overlap through ordinary songs;
-    * ``signature``: ``(target_id, sig)``, each target's hot seeds with weights;
-    * ``per_sig``: ``(sig, user_id, hot)``, overlap through the hot songs of a
-      signature, for every listener of them, computed once per signature.
-
-    overlap(t, u) = plain(t, u) + hot(sig(t), u), either term absent meaning 0.
-    Relations read by several branches are stored once, so each branch starts
-    from stored rows instead of re-running the scans and joins.
+    Targets with equal hot seeds share a signature and listeners with equal hot
+    plays a profile, so the hot songs cost one row per signature and profile,
+    however many listeners they have.
     """
     plays = valid_listens(listens).select("user_id", "song_id")
     weights = materialise(
@@ -143,25 +157,43 @@ def overlap_parts(listens: DataFrame, seeds: DataFrame,
                  .where(F.col("n") >= hot_song_rows))
     hot = materialise(top_k(song_rows, ("n", "song_id"), max_hot_songs).select("song_id"),
                       "hot_songs")
-    hot_weights = weights.join(hot, "song_id")
-    hot_plays = (plays.join(hot, "song_id").groupBy("user_id", "song_id")
-                 .agg(F.count(F.lit(1)).alias("m")))
     # Ordinary seeds take the salted join of the exact overlap, so a song just
     # below the hot set cannot pile its matches into one task either.
-    plain_seeds = seeds.select("target_id", "song_id").join(hot, "song_id", "left_anti")
-    plain = materialise(co_listener_counts(plays, plain_seeds)
+    plain = materialise(weighted_overlap(plays, weights.join(hot, "song_id", "left_anti"))
                         .withColumnRenamed("overlap", "plain"), "plain_overlap")
-    # At most one row per target with at most n_seeds entries: cheap to recompute.
-    signature = (hot_weights.groupBy("target_id")
-                 .agg(F.array_sort(F.collect_list(F.struct("song_id", "w"))).alias("sig")))
-    per_sig = materialise(
-        signature.select("sig").distinct()
-        .select("sig", F.explode("sig").alias("e"))
-        .select("sig", F.col("e.song_id").alias("song_id"), F.col("e.w").alias("w"))
-        .join(hot_plays, "song_id")
-        .groupBy("sig", "user_id").agg(F.sum(F.col("w") * F.col("m")).alias("hot")),
-        "signature_overlap")
-    return {"plain": plain, "signature": signature, "per_sig": per_sig}
+    hot_plays = (plays.join(hot, "song_id").groupBy("user_id", "song_id")
+                 .agg(F.count(F.lit(1)).alias("m")))
+    signatures, sig_songs = _grouped_by_songs(weights.join(hot, "song_id"), "target_id", "w", "sig")
+    profiles, profile_songs = _grouped_by_songs(hot_plays, "user_id", "m", "profile")
+    matches = materialise(
+        sig_songs.join(profile_songs.withColumnRenamed("profile_size", "members"), "song_id")
+        .groupBy("sig", "profile")
+        .agg(F.sum(F.col("w") * F.col("m")).alias("hot"), F.first("members").alias("members")),
+        "hot_overlap")
+    return OverlapParts(plain, signatures, profiles, matches)
+
+
+def _grouped_by_songs(rows: DataFrame, owner: str, count: str,
+                      name: str) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct song sets of ``rows`` (``owner``, ``song_id``, ``count``).
+
+    Returns ``(owner, name)`` and ``(name, <name>_size, song_id, count)``: which
+    set each owner has, and the songs of each set with its number of owners.
+    """
+    songs = F.array_sort(F.collect_list(F.struct("song_id", count))).alias("songs")
+    owned = materialise(rows.groupBy(owner).agg(songs), f"{name}_songs")
+    # Stored, so the numbers stay what they are when a lost task runs again.
+    sets = materialise(owned.groupBy("songs").agg(F.count(F.lit(1)).alias(f"{name}_size"))
+                       .withColumn(name, F.monotonically_increasing_id()), f"{name}_sets")
+    return (owned.join(sets, "songs").select(owner, name),
+            sets.select(name, f"{name}_size", F.inline("songs")))
+
+
+def _with_hot(parts: OverlapParts) -> DataFrame:
+    """``parts.plain`` with ``hot``, null for pairs that share no hot song."""
+    return (parts.plain.join(parts.signatures, "target_id", "left")
+            .join(parts.profiles, "user_id", "left")
+            .join(parts.matches.drop("members"), ["sig", "profile"], "left"))
 
 
 def overlap_histogram(listens: DataFrame, seeds: DataFrame,
@@ -176,16 +208,14 @@ def overlap_histogram(listens: DataFrame, seeds: DataFrame,
     were already counted with their full overlap.
     """
     parts = overlap_parts(listens, seeds, hot_song_rows, max_hot_songs)
-    plain, per_sig, signature = parts["plain"], parts["per_sig"], parts["signature"]
-    with_hot = (plain.join(signature, "target_id", "left")
-                .join(per_sig, ["sig", "user_id"], "left"))
+    with_hot = _with_hot(parts)
     count = F.count(F.lit(1))
     direct = (with_hot.groupBy("target_id", (F.col("plain") + F.coalesce("hot", F.lit(0)))
                                .alias("overlap")).agg(count.alias("n")))
     correction = (with_hot.where(F.col("hot").isNotNull())
                   .groupBy("target_id", F.col("hot").alias("overlap")).agg((-count).alias("n")))
-    shared = (signature.join(per_sig.groupBy("sig", F.col("hot").alias("overlap"))
-                             .agg(count.alias("n")), "sig")
+    shared = (parts.signatures.join(parts.matches.groupBy("sig", F.col("hot").alias("overlap"))
+                                    .agg(F.sum("members").alias("n")), "sig")
               .select("target_id", "overlap", "n"))
     return (direct.unionByName(correction).unionByName(shared)
             .groupBy("target_id", "overlap").agg(F.sum("n").alias("n_users"))
@@ -194,45 +224,44 @@ def overlap_histogram(listens: DataFrame, seeds: DataFrame,
                     F.col("n_users").cast("bigint").alias("n_users")))
 
 
+def best_by_hot_songs(parts: OverlapParts, k: int) -> DataFrame:
+    """Each signature's ``k`` best listeners by hot songs alone: ``(sig, user_id, hot)``.
+
+    Profiles are taken from the highest overlap down until those above hold ``k``
+    listeners, and of each profile only the ``k`` largest ids can matter.
+    """
+    above = (Window.partitionBy("sig").orderBy(F.desc("hot"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    needed = (parts.matches.withColumn("above", F.coalesce(F.sum("members").over(above), F.lit(0)))
+              .where(F.col("above") < k).select("sig", "profile", "hot"))
+    members = top_k(parts.profiles, ("user_id",), k, group_by=["profile"]).drop("rank")
+    return top_k(needed.join(members, "profile"), ("hot", "user_id"), k, group_by=["sig"]).select(
+        "sig", "user_id", "hot")
+
+
 def split_neighbours(listens: DataFrame, seeds: DataFrame, k: int = DEFAULTS.n_neighbours,
                      exclude_self: bool = False,
                      hot_song_rows: int = DEFAULTS.hot_song_rows,
                      max_hot_songs: int = DEFAULTS.max_hot_songs) -> DataFrame:
     """Exact top-``k`` neighbours without joining a hit song's audience per target.
 
-    overlap(t, u) = sum over songs s of w(t, s) * m(u, s), where w counts t's seed
-    rows of s and m counts u's listen rows of s.  Songs split in two:
-
-    * ordinary songs are joined with their listeners as usual, giving the
-      co-listeners A_t and their partial overlap;
-    * hot songs contribute C(t, u) = sum over hot seeds h of w(t, h) * m(u, h),
-      which depends on t only through its hot signature, the set of (h, w)
-      pairs.  C is computed and ranked once per distinct signature, keeping its
-      top ``k`` listeners X_sig by (C desc, user_id desc).
-
-    Hot songs are chosen by ``overlap_parts``.  Any listener outside A_t and outside X_sig(t) has overlap C and at least k
-    listeners ranked above it by C alone, whose true overlaps are no smaller,
-    so the top k of A_t and X_sig(t), each with its exact overlap, is the exact
-    answer.  A hit song in every target's seeds is then read once per
-    signature instead of once per target.
+    Listeners who share an ordinary song with the target get their exact overlap.
+    Any other listener has the overlap through hot songs alone, which depends on
+    the target's signature only.  If such a listener is not among the best ``k``
+    of the signature, ``k`` listeners rank above it by hot songs alone, and their
+    true overlaps are no smaller.  So the top ``k`` of both lists together is the
+    exact answer.
     """
     parts = overlap_parts(listens, seeds, hot_song_rows, max_hot_songs)
-    plain, per_sig, signature = parts["plain"], parts["per_sig"], parts["signature"]
-    plain_hot = (plain.select("target_id", "user_id").join(signature, "target_id")
-                 .join(per_sig, ["sig", "user_id"])
-                 .select("target_id", "user_id", "hot"))
-    from_plain = (plain.join(plain_hot, ["target_id", "user_id"], "left")
-                  .select("target_id", "user_id",
-                          (F.col("plain") + F.coalesce("hot", F.lit(0))).alias("overlap")))
+    from_plain = _with_hot(parts).select(
+        "target_id", "user_id", (F.col("plain") + F.coalesce("hot", F.lit(0))).alias("overlap"))
     # One more per signature when the target itself is to be left out.
-    best_hot = top_k(per_sig, ("hot", "user_id"), k + 1 if exclude_self else k,
-                     group_by=["sig"])
-    from_hot = (signature.join(best_hot, "sig").select("target_id", "user_id", "hot")
-                .join(plain, ["target_id", "user_id"], "left")
-                .select("target_id", "user_id",
-                        (F.col("hot") + F.coalesce("plain", F.lit(0))).alias("overlap")))
-
-    candidates = from_plain.unionByName(from_hot).distinct()
+    best_hot = best_by_hot_songs(parts, k + 1 if exclude_self else k)
+    # Those who share an ordinary song as well are in the other list already.
+    from_hot = (parts.signatures.join(best_hot, "sig")
+                .join(parts.plain, ["target_id", "user_id"], "left_anti")
+                .select("target_id", "user_id", F.col("hot").alias("overlap")))
+    candidates = from_plain.unionByName(from_hot)
     return top_neighbours(candidates.withColumn("overlap", F.col("overlap").cast("bigint")),
                           k, exclude_self)
 
@@ -297,8 +326,8 @@ def score_candidates(candidates: DataFrame, song_tags: DataFrame,
     ``tag_counts`` is ``(target_id, tag, tag_count)``.  Each target's weights
     (its counts of its own vocabulary tags) become one map, whose size is
     bounded by the vocabulary; each song's distinct tags become one array.  A
-    pair's score is then a sum of map lookups over the song's tags, evaluated in
-    generated code, so pairs are never multiplied out by tags.  Songs without
+    pair's score is then a sum of map lookups over the song's tags, so pairs are
+    never multiplied out by tags.  Songs without
     tags and targets without weights score 0.
     """
     pairs = candidates.select("target_id", "song_id").distinct()
@@ -349,12 +378,11 @@ def recommendation_stages(listens: DataFrame, targets: DataFrame, song_tags: Dat
                                       params.hot_song_rows, params.max_hot_songs)
     neighbours = keep("neighbours", neighbours)
     candidates = keep("candidates", candidate_songs(listens, neighbours, params.n_songs))
-    vocabulary = keep("vocabulary", tag_vocabulary(candidates, song_tags, params.n_tags))
-    tag_counts = keep("tag_counts", target_tag_counts(listens, targets, song_tags))
+    vocabulary = tag_vocabulary(candidates, song_tags, params.n_tags)
+    tag_counts = target_tag_counts(listens, targets, song_tags)
     scores = score_candidates(candidates, song_tags, tag_counts, vocabulary)
     if exclude_heard_songs:
         scores = exclude_heard(scores, listens)
-    scores = keep("scores", scores)
     return {
         "seeds": seeds,
         "neighbours": neighbours,
