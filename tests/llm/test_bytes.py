@@ -55,6 +55,17 @@ def test_bytes_match_a_search_by_hand(corpus, monkeypatch, seed):
     assert sum(r.n_removed for r in got) > 1000
 
 
+def test_repeats_inside_short_periodic_passages(corpus):
+    # Made-up words said over and over, for 101 to 184 bytes.
+    texts = [f"{i} begins " + (f"word{i} " * 40)[:101 + i] + f" and ends {i}" for i in range(84)]
+    docs = corpus(texts, odd=False)
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    got = byte_dedup.drop_repeated_bytes(docs).select("doc_id", "kept", "n_bytes", "n_removed",
+                                                      "n_spans").collect()
+    assert Counter((r[0], bytes(r[1]), *r[2:]) for r in got) == Counter(by_hand(rows))
+    assert sum(r.n_removed > 0 for r in got) > 60
+
+
 def test_bytes_of_odd_and_empty_tables(spark, corpus):
     docs = corpus(["y" * 300, "short"])
     assert byte_dedup.drop_repeated_bytes(docs).count() == docs.count()

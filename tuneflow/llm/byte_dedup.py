@@ -31,7 +31,7 @@ from tuneflow.llm.documents import (
     rows_of,
     text_key,
 )
-from tuneflow.llm.hashing import anchors, item_hashes, mix
+from tuneflow.llm.hashing import anchor_grams, anchors, item_hashes, mix
 from tuneflow.llm.repeats import with_positions
 
 GRAM = 16  # bytes that make an anchor
@@ -125,13 +125,7 @@ def _stretches(docs: DataFrame, width: int) -> DataFrame:
 
     def count(text: str) -> tuple:
         hashes = BYTE_VALUES[np.frombuffer(text.encode(), np.uint8)]
-        starts, values = anchors(hashes, width, GRAM)
-        if not len(starts):
-            return starts, starts
-        runs = np.diff(np.append(starts, len(hashes) - width + 1))
-        # A run longer than the places an anchor has in a window holds it twice.
-        found, at = np.unique(values, return_inverse=True)
-        n = np.bincount(at, 1 + (runs > width - GRAM + 1)).astype(np.int64)
+        found, n = np.unique(anchor_grams(hashes, width, GRAM), return_counts=True)
         found = sketch.cells_of(found, cells)
         return found.ravel().view(np.int64), np.tile(n, len(found))
 

@@ -79,6 +79,21 @@ def anchors(hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.
     return starts, lowest[starts]
 
 
+def anchor_grams(hashes: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """The hashes of all grams that are the anchor of a window, one for each place.
+
+    Two equal windows have their anchor at two places, however close they are.
+    """
+    grams = window_hashes(hashes, gram)
+    if len(hashes) < window:
+        return grams[:0]
+    reach = window - gram + 1
+    edge = np.zeros(reach - 1, np.uint64)
+    lowest = np.concatenate([edge, sliding_min(grams, reach), edge])
+    # No window's anchor is above a gram inside it, so the highest one around a gram decides.
+    return grams[~sliding_min(~lowest, reach) == grams]
+
+
 def covered(starts: np.ndarray, width: int, length: int) -> np.ndarray:
     """Which of ``length`` positions lie in a window of ``width`` that begins in ``starts``."""
     edges = np.zeros(length + 1, np.int64)
