@@ -43,9 +43,10 @@ def by_hand(rows, width=100):
         yield doc_id, kept, len(data), int((~keep).sum()), gaps
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_bytes_match_a_search_by_hand(corpus, monkeypatch, seed):
+@pytest.mark.parametrize("seed, often", [(3, 1 << 15), (4, 1 << 15), (3, 5), (4, 20)])
+def test_bytes_match_a_search_by_hand(corpus, monkeypatch, seed, often):
     monkeypatch.setattr(byte_dedup, "BLOCK", 3000)
+    monkeypatch.setattr(byte_dedup, "OFTEN", often)
     texts = invented_texts(seed, 40, 90) + ["ab" * 400, "z" * 5000, "x" * 99, "ab" * 200, None]
     docs = corpus(texts, odd=False).union(corpus(texts[:1], odd=False).limit(1))
     rows = [(r.doc_id, r.text) for r in docs.collect()]
@@ -66,6 +67,17 @@ def test_repeats_inside_short_periodic_passages(corpus):
     assert sum(r.n_removed > 0 for r in got) > 60
 
 
+def test_a_common_short_line_does_not_fill_one_task(corpus, monkeypatch):
+    monkeypatch.setattr(byte_dedup, "OFTEN", 50, raising=False)
+    rng = np.random.default_rng(1)
+    line = "a line made up for this test, which all its documents have in common"
+    around = rng.integers(97, 123, (400, 2, 120)).astype(np.uint8)
+    docs = corpus([f"{a.tobytes().decode()}{line}{b.tobytes().decode()}" for a, b in around],
+                  odd=False)
+    sent = byte_dedup._stretches(docs, 100).groupBy("anchor").count()
+    assert sent.count() > 0 and sent.agg({"count": "max"}).first()[0] <= 50
+
+
 def test_bytes_of_odd_and_empty_tables(spark, corpus):
     docs = corpus(["y" * 300, "short"])
     assert byte_dedup.drop_repeated_bytes(docs).count() == docs.count()

@@ -11,6 +11,10 @@ are resolved by ranks made beforehand for a difference cover, a set of positions
 such that any two suffixes reach it after an equal number of steps, fewer than
 ``PERIOD``.  So no comparison reads long texts, and memory depends on the block
 of text in work, not on how much of it repeats.
+
+An anchor that occurs very often, such as one in a short line that many
+documents have, would fill one task.  Its windows are told apart by a hash of
+all their bytes instead, and travel one by one without their text.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from tuneflow.llm.documents import (
     rows_of,
     text_key,
 )
-from tuneflow.llm.hashing import anchor_grams, anchors, item_hashes, mix
+from tuneflow.llm.hashing import anchor_grams, anchors, item_hashes, mix, window_hashes
 from tuneflow.llm.repeats import with_positions
 
 GRAM = 16  # bytes that make an anchor
@@ -39,6 +43,7 @@ PERIOD = 32
 COVER = (0, 1, 2, 3, 7, 11, 19)  # differences of these give every number below PERIOD
 LONGEST_RUN = 2048  # windows of one stretch
 BLOCK = 1 << 17  # bytes sorted together, small enough for processor caches; more for one bucket
+OFTEN = 1 << 15  # places of an anchor, about 6 MB of stretches, that are sorted in one task
 SEEN = 1 << 18  # stretches that a task remembers to recognise copies before they travel
 BYTE_VALUES = mix(np.arange(2001, 2257, dtype=np.uint64))
 STRETCHES = "anchor long, doc_id long, text_key long, start int, windows int, stretch binary"
@@ -114,11 +119,21 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, width: int) -> np.nda
     return repeated
 
 
+def _seen_before(seen: dict[int, tuple], digest: int, place: tuple) -> bool:
+    """Whether ``digest`` was seen at a smaller place; else ``place`` is its first from now on."""
+    if seen.get(digest, place) < place:
+        return True
+    seen[digest] = place
+    return False
+
+
 def _stretches(docs: DataFrame, width: int) -> DataFrame:
     """All stretches of text whose windows may occur twice, as ``STRETCHES``.
 
     Of equal stretches in one task only the first travels with its text.  The
-    others are repeats for certain; they get a scattered anchor and no text.
+    others are repeats for certain; they get their document as anchor and no text.
+    Windows of an anchor with more than ``OFTEN`` places are stretches of their
+    own, with a hash of the window as anchor and an empty text.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = sketch.cells_for(2 * size // (width - GRAM))
@@ -129,11 +144,13 @@ def _stretches(docs: DataFrame, width: int) -> DataFrame:
         found = sketch.cells_of(found, cells)
         return found.ravel().view(np.int64), np.tile(n, len(found))
 
-    merged = sketch.repeated_bits(map_documents(docs.select("text"), count, "cell long, n long"),
-                                  cells)
+    merged = sketch.repeated_and_frequent(
+        map_documents(docs.select("text"), count, "cell long, n long"), cells, OFTEN)
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        bits, often = merged.value
         seen: dict[int, tuple] = {}
+        seen_windows: dict[int, tuple] = {}
         for doc_id, key, text in rows_of(batches):
             data = text.encode()
             hashes = BYTE_VALUES[np.frombuffer(data, np.uint8)]
@@ -141,23 +158,37 @@ def _stretches(docs: DataFrame, width: int) -> DataFrame:
             if not len(starts):
                 continue
             ends = np.append(starts[1:], len(data) - width + 1)
-            again = sketch.maybe_repeated(values, merged.value, cells)
-            cut = [(int(v), at, min(at + LONGEST_RUN, end)) for v, start, end in zip(
-                       values[again].view(np.int64), starts[again].tolist(), ends[again].tolist())
+            again = sketch.maybe_repeated(values, bits, cells)
+            crowded = sketch.maybe_frequent(values[again], often, cells)
+            cut = [(int(v), at, min(at + LONGEST_RUN, end), many) for v, start, end, many in zip(
+                       values[again].view(np.int64), starts[again].tolist(), ends[again].tolist(),
+                       crowded.tolist())
                    for at in range(start, end, LONGEST_RUN)]
             if not cut:
                 continue
-            texts = [data[start:end + width - 1] for _, start, end in cut]
-            named, sent = [], []
-            for (value, start, _), stretch, digest in zip(cut, texts, item_hashes(texts).tolist()):
-                place = (doc_id, key, start)
-                copied = seen.setdefault(digest, place) < place
-                named.append(digest - (1 << 63) if copied else value)
-                sent.append(None if copied else stretch)
+            texts = [data[start:end + width - 1] for _, start, end, _ in cut]
+            rows = []
+            for (value, start, end, many), stretch, digest in zip(cut, texts,
+                                                                  item_hashes(texts).tolist()):
+                if _seen_before(seen, digest, (doc_id, key, start)):
+                    rows.append((doc_id, start, end - start, None))
+                elif not many:
+                    rows.append((value, start, end - start, stretch))
+                else:
+                    windows = window_hashes(hashes[start:end + width - 1], width).view(np.int64)
+                    for at, window in enumerate(windows.tolist(), start):
+                        if not _seen_before(seen_windows, window, (doc_id, key, at)):
+                            rows.append((window, at, 1, b""))
+                        elif rows and rows[-1][3] is None and sum(rows[-1][1:3]) == at:
+                            rows[-1] = (doc_id, rows[-1][1], rows[-1][2] + 1, None)
+                        else:
+                            rows.append((doc_id, at, 1, None))
+                    if len(seen_windows) > SEEN:
+                        seen_windows.clear()
             if len(seen) > SEEN:
                 seen.clear()
-            yield (named, [doc_id] * len(cut), [key] * len(cut), [start for _, start, _ in cut],
-                   [end - start for _, start, end in cut], sent)
+            named, begins, windows, sent = zip(*rows)
+            yield named, [doc_id] * len(rows), [key] * len(rows), begins, windows, sent
 
     kinds = arrow_schema(STRETCHES)
     return docs.select("doc_id", text_key(), "text").mapInArrow(
@@ -189,7 +220,7 @@ def repeated_spans(docs: DataFrame, width: int = 100) -> DataFrame:
             yield [doc_id], [key], [[int(start + offsets[a]), int(start + offsets[b - 1]) + width]]
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        block, size, last = [], 0, None
+        block, size, last, window = [], 0, None, None
         for row in rows_of(batches):
             anchor, doc_id, key, start, windows, stretch = row
             if stretch is None:
@@ -197,6 +228,11 @@ def repeated_spans(docs: DataFrame, width: int = 100) -> DataFrame:
                 continue
             if row[:4] == last:  # the same document twice
                 continue
+            if not stretch:
+                if anchor == window:
+                    yield [doc_id], [key], [[start, start + width]]
+                window, last = anchor, row[:4]
+                continue
             if size > BLOCK and anchor != last[0]:
                 yield from sort_block(block)
                 block, size = [], 0

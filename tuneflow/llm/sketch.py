@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneflow.llm.hashing import mix
@@ -37,8 +37,19 @@ def cells_of(values: np.ndarray, cells: int) -> np.ndarray:
 
 def repeated_bits(counted: DataFrame, cells: int) -> Broadcast:
     """Merge partition sketches ``(cell, n)`` and broadcast the bits of cells above one."""
+    bits, _ = _merged(counted, cells, F.lit(False))
+    return counted.sparkSession.sparkContext.broadcast(bits)
+
+
+def repeated_and_frequent(counted: DataFrame, cells: int, often: int) -> Broadcast:
+    """Like ``repeated_bits``, in a pair with the ascending cells above ``often``."""
+    return counted.sparkSession.sparkContext.broadcast(_merged(counted, cells, F.col("n") > often))
+
+
+def _merged(counted: DataFrame, cells: int, frequent: Column) -> tuple[np.ndarray, np.ndarray]:
     repeated = counted.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-    blocks = repeated.groupBy(F.expr(f"int(cell div {BLOCK})").alias("block")).agg(
+    blocks = repeated.groupBy(F.expr(f"int(cell div {BLOCK})").alias("block"),
+                              frequent.alias("frequent")).agg(
         F.collect_list(F.expr(f"int(cell % {BLOCK})")).alias("offsets"))
 
     def pack(batches):
@@ -48,13 +59,19 @@ def repeated_bits(counted: DataFrame, cells: int) -> Broadcast:
                 flags = np.zeros(BLOCK, np.uint8)
                 flags[offsets.values.to_numpy()] = 1
                 packed.append(np.packbits(flags).tobytes())
-            yield pa.RecordBatch.from_arrays([batch["block"], pa.array(packed, pa.binary())],
-                                             ["block", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["block"], batch["frequent"], pa.array(packed, pa.binary())],
+                ["block", "frequent", "bits"])
 
     bits = np.zeros(ROWS * cells // 8, np.uint8)
-    for block, packed in blocks.mapInArrow(pack, "block int, bits binary").toLocalIterator():
-        bits[block * BLOCK // 8:(block + 1) * BLOCK // 8] = np.frombuffer(packed, np.uint8)
-    return counted.sparkSession.sparkContext.broadcast(bits)
+    often = [np.empty(0, np.int64)]
+    packed_blocks = blocks.mapInArrow(pack, "block int, frequent boolean, bits binary")
+    for block, is_frequent, packed in packed_blocks.toLocalIterator():
+        new = np.frombuffer(packed, np.uint8)
+        bits[block * BLOCK // 8:(block + 1) * BLOCK // 8] |= new
+        if is_frequent:
+            often.append(np.flatnonzero(np.unpackbits(new)) + block * BLOCK)
+    return bits, np.sort(np.concatenate(often)).astype(np.uint64)
 
 
 def maybe_repeated(values: np.ndarray, bits: np.ndarray, cells: int) -> np.ndarray:
@@ -62,3 +79,11 @@ def maybe_repeated(values: np.ndarray, bits: np.ndarray, cells: int) -> np.ndarr
     at = cells_of(values, cells)
     found = (bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1
     return found.all(axis=0)
+
+
+def maybe_frequent(values: np.ndarray, often: np.ndarray, cells: int) -> np.ndarray:
+    """Which values may be frequent, by the ascending cells ``often``; false only for others."""
+    if not len(often):
+        return np.zeros(len(values), bool)
+    at = cells_of(values, cells)
+    return (often[np.minimum(np.searchsorted(often, at), len(often) - 1)] == at).all(axis=0)
