@@ -183,6 +183,14 @@ def test_trees_recognise_held_out_urls(spark):
     assert judged.where("truth = blocked").count() >= 0.95 * held.count()
 
 
+def test_suffixes_are_counted_over_all_urls(spark):
+    urls = [("http://a.com/", 1)] * 3 + [("http://b.com/", 0), ("http://c.org/", 0)]
+    urls += [("http://d.net/", None)] * 5
+    parts = url_filter.with_parts(spark.createDataFrame(urls, "url string, blocked int"))
+    found = url_filter.fit_urls(parts, rows=4).suffixes.collect()
+    assert {tuple(r) for r in found} == {("com", 0.75, 0.4), ("org", 0.0, 0.1), ("net", None, 0.5)}
+
+
 def test_word_encoder_agrees_with_the_tokenizer():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

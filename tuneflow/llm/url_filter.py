@@ -15,10 +15,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneflow.session import materialise
+
 TRAINING_ROWS = 20_000  # labelled URLs that the trees are fitted to, at most
 FEATURES = ("url_length", "host_length", "path_length", "depth", "labels", "digit_ratio",
             "hyphens", "entropy", "parameters", "https", "suffix_blocked", "suffix_share")
 
+SUFFIX = "substring_index(host, '.', -1)"  # the last label of a host
+
 
 def with_parts(urls: DataFrame) -> DataFrame:
     """``urls`` with ``host`` (A-Z lower-cased) and ``path``; both empty without ``://`` or url."""
@@ -60,7 +64,6 @@ def _lexical(parts: DataFrame) -> DataFrame:
     entropy = F.aggregate(shares, F.lit(0.0), lambda total, p: total - p * F.log2(p))
     count = lambda column, pattern: F.length(F.regexp_replace(column, f"[^{pattern}]", ""))
     return parts.withColumns({
-        "suffix": F.substring_index("host", ".", -1),
         "url_length": F.length(url), "host_length": F.length("host"),
         "path_length": F.length("path"), "depth": count("path", "/"),
         "labels": count("host", "."), "digit_ratio": count(url, "0-9") / length,
@@ -68,52 +71,58 @@ def _lexical(parts: DataFrame) -> DataFrame:
         "https": url.startswith("https:").cast("int")})
 
 
-def _with_suffixes(lexical: DataFrame, suffixes: dict[str, tuple[float, float]]) -> DataFrame:
+def suffix_figures(urls: DataFrame) -> DataFrame:
+    """Per last label of a host in ``urls``: how many URLs, labelled ones and blocked ones."""
+    return urls.groupBy(F.expr(SUFFIX).alias("suffix")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("blocked").alias("n_labelled"),
+        F.coalesce(F.sum("blocked"), F.lit(0)).alias("n_blocked"))
+
+
+def _with_suffixes(parts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Adds how often the host's last label was blocked and how common it is."""
-    blocked, share = F.lit(0.5), F.lit(0.0)
-    for suffix, (its_blocked, its_share) in suffixes.items():
-        here = F.col("suffix") == suffix
-        blocked = F.when(here, its_blocked).otherwise(blocked)
-        share = F.when(here, its_share).otherwise(share)
-    return lexical.withColumns({"suffix_blocked": blocked, "suffix_share": share})
+    return parts.withColumn("suffix", F.expr(SUFFIX)).join(suffixes, "suffix", "left").withColumns({
+        "suffix_blocked": F.coalesce("suffix_blocked", F.lit(0.5)),
+        "suffix_share": F.coalesce("suffix_share", F.lit(0.0))})
 
 
 class UrlModel:
     """Trees fitted to labelled URLs; ``predict`` adds ``blocked`` (0 or 1)."""
 
     def __init__(self, trees: PipelineModel | None, constant: float,
-                 suffixes: dict[str, tuple[float, float]]) -> None:
+                 suffixes: DataFrame | None) -> None:
         self.trees, self.constant, self.suffixes = trees, constant, suffixes
 
     def predict(self, parts: DataFrame) -> DataFrame:
         if self.trees is None:
             return parts.withColumn("blocked", F.lit(self.constant))
-        judged = self.trees.transform(_with_suffixes(_lexical(parts), self.suffixes))
+        judged = self.trees.transform(_lexical(_with_suffixes(parts, self.suffixes)))
         return judged.select(*parts.columns, F.col("prediction").alias("blocked"))
 
 
-def fit_urls(labelled: DataFrame, rows: int = TRAINING_ROWS, seed: int = 17) -> UrlModel:
-    """Fit the trees to ``labelled`` (``url``, ``host``, ``path`` and ``blocked``, 0 or 1).
+def fit_urls(urls: DataFrame, rows: int = TRAINING_ROWS, seed: int = 17) -> UrlModel:
+    """Fit the trees to ``urls`` (``url``, ``host``, ``path`` and ``blocked``).
 
-    At most about ``rows`` URLs are used, picked by a hash of the URL.  With one
-    class only, or no row, every URL gets that class, or is allowed.
+    ``blocked`` is 0 or 1, or null for a URL without label.  How common a suffix
+    is comes from all URLs, how often it is blocked from all labelled ones.  The
+    trees see at most about ``rows`` labelled URLs, picked by a hash of the URL.
+    With one class only, or no label, every URL gets that class, or is allowed.
     """
-    counts = {r["blocked"]: r["count"] for r in labelled.groupBy("blocked").count().collect()}
-    if len(counts) < 2:
-        return UrlModel(None, float(next(iter(counts), 0)), {})
-    share = min(1.0, rows / sum(counts.values()))
-    picked = labelled.where(F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 20))
-                            < int(share * (1 << 20)))
-    lexical = _lexical(picked).persist()
-    # The 50 most common suffixes; the others count as unknown.
-    common = (lexical.groupBy("suffix").agg(F.avg("blocked"), F.count(F.lit(1)).alias("n"))
-              .orderBy(F.desc("n"), "suffix").limit(50).collect())
-    total = sum(row["n"] for row in common)
-    suffixes = {suffix: (float(blocked), n / total) for suffix, blocked, n in common}
+    counted = materialise(suffix_figures(urls), "suffixes")
+    total, labelled, blocked = counted.agg(
+        F.sum("n"), F.sum("n_labelled"), F.sum("n_blocked")).first()
+    if not labelled or blocked in (0, labelled):
+        return UrlModel(None, float(bool(blocked)), None)
+    suffixes = counted.select(
+        "suffix", F.expr("n_blocked / nullif(n_labelled, 0)").alias("suffix_blocked"),
+        (F.col("n") / total).alias("suffix_share"))
+    share = min(1.0, rows / labelled)
+    picked = urls.where("blocked is not null").where(
+        F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    lexical = _lexical(_with_suffixes(picked, suffixes)).persist()
     trees = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=seed)])
-    model = trees.fit(_with_suffixes(lexical, suffixes))
+    model = trees.fit(lexical)
     lexical.unpersist()
     return UrlModel(model, 0.0, suffixes)
 
@@ -126,8 +135,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     rule and is judged by the trees.
     """
     ruled = with_rule(with_parts(urls), rules)
-    labelled = ruled.where("decision is not null").select(
+    known = ruled.select(
         "url", "host", "path", (F.col("decision") == "block").cast("int").alias("blocked"))
-    judged = fit_urls(labelled).predict(ruled)
+    judged = fit_urls(known).predict(ruled)
     verdict = F.coalesce("decision", F.when(F.col("blocked") == 1, "block").otherwise("allow"))
     return judged.withColumn("verdict", verdict).drop("decision", "blocked")
