@@ -28,11 +28,16 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"), shingle=4, max_bits=4)
-    kept = groups.where("component_id is null or doc_id = component_id")
-    kept = kept.groupBy(F.col("doc_id").alias("__doc")).count()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__doc")), "left_semi")
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Ids may repeat or be missing, so rows are told apart by a stored key.
+    """
+    keyed = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed")
+    rows = keyed.select(F.col("__row").alias("doc_id"), F.col("doc_id").alias("__id"), "text")
+    groups = simhash.near_duplicate_groups(rows, shingle=4, max_bits=4)
+    first = F.min(F.struct(F.col("__id").isNull(), "__id", F.col("doc_id").alias("__row")))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return keyed.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

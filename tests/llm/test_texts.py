@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from llm.conftest import invented_texts
 
+import corpus_pipeline
 from tuneflow.llm import chunk_fingerprints, quality_rules, simhash, tokens, url_filter
 
 
@@ -95,6 +96,14 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert len(lowest) < len(parent)
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = ("one two three four five", "red green blue black white", "do re mi fa so la")
+    rows = [(4, a), (4, a), (7, a), (None, a), (None, b), (None, b), (4, c), (9, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(4, a), (None, b), (4, c)])
+
+
 def test_chains_connect_every_near_pair(spark):
     rng = np.random.default_rng(4)
     base = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
