@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneflow.llm import (
     byte_dedup,
     chunk_fingerprints,
     line_dedup,
+    manifest,
+    minhash_join,
     mixing,
     packing,
     passage_dedup,
@@ -19,6 +21,7 @@ from tuneflow.llm import (
     simhash,
     tokens,
     url_filter,
+    whitening,
 )
 from tuneflow.llm.documents import text_key
 from tuneflow.session import materialise
@@ -121,3 +124,50 @@ def drop_copied_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat, three or more in a row, from earlier ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def certify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a manifest of the table, and whether a changed copy passes it.
+
+    In about one document of seven the copy has another ``n_chars``; its proof
+    must fail, and all others must hold.
+    """
+    docs = read_table(spark, folder, "documents")
+
+    def digest(n_chars: Column) -> Column:
+        return manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars,
+                                    F.col("text")])
+
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("digest"), F.when(
+        changed, digest(F.col("n_chars") + 1)).alias("changed"))
+    proved = manifest.with_proofs(leaves, F.col("lang"), F.col("doc_id"), F.col("digest"),
+                                  ["doc_id", "changed"])
+    folded = manifest.folded(F.coalesce("changed", "leaf"), F.col("path"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, with figures on the fit."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    whitened, fitted = whitening.whiten(vectors, "embedding", components=16)
+    explained = fitted.explained.tolist() if fitted else []
+    return whitened.select(
+        "vec_id", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n if fitted else 0).cast("long").alias("n"), "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(explained).cast("array<double>"), "at").alias("explained"),
+        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"))
+
+
+def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document among those that share four fifths of their 4-word shingles."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return minhash_join.near_duplicates(docs, shingle=4, percent=80).select(
+        "doc_id", "n_shingles", "component_id",
+        (F.col("doc_id") == F.col("component_id")).alias("kept"))
