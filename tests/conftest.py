@@ -10,17 +10,11 @@ import os
 import tempfile
 
 import pytest
+from folders import data_root
 
 from tuneflow.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app_name="tuneflow-tests", shuffle_partitions=8,

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from folders import data_root
 from pyspark.sql import functions as F
 
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.matrix import matrix_multiply, shaped_multiply
 from tuneflow.plans import recommend as rec
 from tuneflow.plans.recommender_jobs import run_report
+from tuneflow.sources.tables import distinct_targets, read_table
 
 PLAYS = [("u1", "s1", 5), ("u1", "s2", 3), ("u1", "s3", 3), ("u2", "s1", 2), ("u2", "s3", 4),
          ("u2", "s4", 9), ("u3", "s3", 1), ("u3", "s5", 7), ("u4", "s6", 8)]
@@ -148,11 +152,6 @@ def test_matrix_sums_exceed_32_bits(spark):
 @pytest.mark.parametrize("hot_rows", [20, 200, 1000])
 @pytest.mark.parametrize("exclude_self", [False, True])
 def test_split_neighbour_search_is_exact(spark, scale, hot_rows, exclude_self):
-    import os
-
-    from conftest import data_root
-    from tuneflow.sources.tables import distinct_targets, read_table
-
     folder = os.path.join(data_root(), scale)
     listens = read_table(spark, folder, "listens")
     targets = distinct_targets(read_table(spark, folder, "target_users"))
@@ -198,11 +197,6 @@ def test_hot_songs_cost_a_row_per_signature_and_profile(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("hot_rows", [20, 1000])
 def test_overlap_histogram_is_exact(spark, scale, hot_rows):
-    import os
-
-    from conftest import data_root
-    from tuneflow.sources.tables import distinct_targets, read_table
-
     folder = os.path.join(data_root(), scale)
     listens = read_table(spark, folder, "listens")
     targets = distinct_targets(read_table(spark, folder, "target_users"))
