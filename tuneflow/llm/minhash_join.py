@@ -136,7 +136,7 @@ def similar_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int,
 
     ``sets`` has ``id``, ``size`` and ``smallest``, and ``texts`` has ``id`` and ``text``.
     """
-    roots = sets.withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).cast("long"))
+    roots = sets.withColumn("node", F.explode(F.array(*[F.lit(i).cast("long") for i in range(trees)])))
     nodes, links, labels = _children(roots), [], None
     while True:
         members = nodes.withColumn("label", F.col("id"))
