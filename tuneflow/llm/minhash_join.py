@@ -15,7 +15,6 @@ whose members are all linked by now, in whatever way, is done.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -30,13 +29,12 @@ from tuneflow.operators.ranking import top_k
 from tuneflow.session import materialise
 
 ORDERS = 32  # random orders of tokens that trees choose from
-SKETCH = 64  # orders by which two sets are looked at before they are compared in full
-DOUBT = 0.2  # pairs this far below the similarity by the sketch are not compared in full
-FACTORS = mix(np.arange(5001, 5001 + SKETCH, dtype=np.uint64)) | np.uint64(1)
-TREES = 6  # a pair just similar enough parts in one tree with probability 0.37 at worst
-NODE_ROWS = 500
+FACTORS = mix(np.arange(5001, 5001 + ORDERS, dtype=np.uint64)) | np.uint64(1)
+TREES = 4  # a pair just similar enough parts in all of them with a probability of 0.02 at worst
+NODE_ROWS = 2000
 NODE_SHINGLES = 4_000_000
 LEADERS = 16
+LEVELS = 3  # levels that a large node goes down at once
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -48,54 +46,48 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(window_hashes(item_hashes(words), min(width, max(len(words), 1))))
 
 
-def smallest_tokens(tokens: np.ndarray, orders: int) -> np.ndarray:
-    """The smallest token of a set in each of ``orders`` random orders."""
-    factors, smallest = FACTORS[:orders, None], None
+def smallest_tokens(tokens: np.ndarray) -> np.ndarray:
+    """The smallest token of a set in each random order."""
+    smallest = None
     for start in range(0, len(tokens), 1 << 14):
-        part = (tokens[None, start:start + (1 << 14)] * factors).min(axis=1)
+        part = (tokens[None, start:start + (1 << 14)] * FACTORS[:, None]).min(axis=1)
         smallest = part if smallest is None else np.minimum(smallest, part)
     return smallest
 
 
-def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether the shared part of two sets is at least ``percent`` of their union."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
-
-
-def links_in(sets: Sequence[np.ndarray], leaders: int, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs that connect all similar sets of a node.
-
-    With ``leaders``, that many first sets are compared with all others, else every
-    set with every other; one that was reached looks only at those not reached yet.
-    """
-    sketches = np.array([smallest_tokens(s, SKETCH) for s in sets])
-    least = (percent / 100 - DOUBT) * SKETCH
-
-    def near(one: int, others: np.ndarray) -> np.ndarray:
-        alike = others[(sketches[others] == sketches[one]).sum(axis=1) >= least]
-        return np.array([o for o in alike if are_similar(sets[one], sets[o], percent)], np.int64)
-
-    everyone = np.arange(len(sets))
-    if leaders:
-        for leader in range(leaders):
-            yield from ((leader, other) for other in near(leader, everyone[leader + 1:]))
-        return
-    waiting = everyone
-    while len(waiting) > 1:
-        reached, waiting = [waiting[0]], waiting[1:]
-        while reached and len(waiting):
-            here = reached.pop()
-            found = near(here, waiting)
-            yield from ((here, other) for other in found)
-            reached.extend(found)
-            waiting = np.setdiff1d(waiting, found, assume_unique=True)
+def common_tokens(sets: Sequence[np.ndarray], first: int) -> np.ndarray:
+    """How many tokens each of the ``first`` sets shares with every set."""
+    tokens = np.concatenate(sets)
+    order = np.argsort(tokens, kind="stable")
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    starts = np.flatnonzero(np.diff(tokens[order], prepend=~tokens[order[:1]]))
+    counts = np.diff(np.append(starts, len(tokens)))
+    owners, counts = owners[np.repeat(counts > 1, counts)], counts[counts > 1]
+    edges = np.concatenate(([0], np.cumsum(counts)))
+    shared = np.zeros((first, len(sets)), np.float32)
+    for at in range(0, len(counts), 1 << 12):
+        part = edges[at:at + (1 << 12) + 1]
+        has = np.zeros((len(sets), len(part) - 1), np.float32)
+        has[owners[part[0]:part[-1]], np.repeat(np.arange(len(part) - 1), np.diff(part))] = 1
+        shared += has[:first] @ has.T
+    return shared.astype(np.int64)
+
+
+def links_in(sets: Sequence[np.ndarray], first: int, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect each of the ``first`` sets with every similar one, directly or not."""
+    sizes = np.array([len(s) for s in sets])
+    shared = common_tokens(sets, first)
+    similar = 100 * shared >= percent * (sizes[:first, None] + sizes - shared)
+    group = np.arange(len(sets))
+    for one in range(first):
+        for other in np.flatnonzero(similar[one] & (group != group[one])).tolist():
+            if group[other] != group[one]:
+                yield one, other
+                group[group == group[other]] = group[one]
 
 
 def _children(members: DataFrame) -> DataFrame:
-    """``(node, id, size)`` of the next level, from ``members`` with ``smallest`` tokens."""
+    """``(node, id, size, smallest)`` of the next level, for ``members`` with the same columns."""
     first = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(ORDERS))
     second = F.pmod(first + 1 + F.pmod(F.xxhash64("node", F.lit(2)), F.lit(ORDERS - 1)),
                     F.lit(ORDERS))
@@ -105,7 +97,7 @@ def _children(members: DataFrame) -> DataFrame:
 
     both = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(2)) == 0
     nodes = F.when(both, F.array(child(first), child(second))).otherwise(F.array(child(first)))
-    return members.select(F.explode(nodes).alias("node"), "id", "size")
+    return members.select(F.explode(nodes).alias("node"), "id", "size", "smallest")
 
 
 def _compare(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -122,7 +114,7 @@ def _compare(members: DataFrame, texts: DataFrame, width: int, percent: int) ->
                     leads += is_leader
                     ids.append(member)
                     sets.append(shingles(text, width))
-            found = list(links_in(sets, leads, percent))
+            found = list(links_in(sets, leads or len(sets), percent))
             if found:
                 a, b = zip(*found)
                 yield [ids[i] for i in a], [ids[i] for i in b]
@@ -137,7 +129,7 @@ def similar_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int,
     ``sets`` has ``id``, ``size`` and ``smallest``, and ``texts`` has ``id`` and ``text``.
     """
     roots = sets.withColumn("node", F.explode(F.array(*[F.lit(i).cast("long") for i in range(trees)])))
-    nodes, links, labels = _children(roots), [], None
+    nodes, labels = _children(roots).drop("smallest"), None
     while True:
         members = nodes.withColumn("label", F.col("id"))
         if labels is not None:
@@ -161,14 +153,19 @@ def similar_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int,
                                   F.lit(False).alias("leads"), "id")
         everywhere = leaders.select("node", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
                                     F.lit(True).alias("leads"), "id")
-        links.append(materialise(_compare(everyone.union(everywhere), texts, width, percent), "links"))
-        labels = component_labels(reduce(DataFrame.union, links)).select(
+        links = materialise(_compare(everyone.union(everywhere), texts, width, percent), "links")
+        if labels is not None:
+            links = links.union(labels.select("id", "label"))
+        labels = component_labels(links).select(
             F.col("node").alias("id"), F.col("component").alias("label"))
         if leaders.isEmpty():
             return sets.select("id").join(labels, "id", "left").select(
                 "id", F.coalesce("label", "id").alias("label"))
         rest = large.join(leaders.select("node", "id"), ["node", "id"], "left_anti")
-        nodes = _children(rest.select("node", "id", "size").join(sets.select("id", "smallest"), "id"))
+        nodes = rest.select("node", "id", "size").join(sets.select("id", "smallest"), "id")
+        for _ in range(LEVELS):
+            nodes = _children(nodes)
+        nodes = nodes.drop("smallest")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
@@ -189,7 +186,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
         if not len(found):
             return 0, None, None, None
         return (len(found), int(np.bitwise_xor.reduce(found).view(np.int64)),
-                int(mix(found).sum().view(np.int64)), smallest_tokens(found, ORDERS).view(np.int64))
+                int(mix(found).sum().view(np.int64)), smallest_tokens(found).view(np.int64))
 
     keyed = docs.withColumn("__row", F.monotonically_increasing_id())
     stored = materialise(add_columns(
