@@ -97,3 +97,20 @@ def user_tags(listens: DataFrame, song_tags: DataFrame) -> DataFrame:
     """Each listen row's song tag lists attached to the listener: ``(user_id, tags)``."""
     return (listens.select("user_id", "song_id").join(song_tags, "song_id")
             .select("user_id", "tags"))
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: str, rows: int = 10_000) -> DataFrame:
+    """Inner join on ``key`` for keys with many rows on the left, each with many matches.
+
+    Such output can't be seen from the input's size.  So the left rows of a key are
+    dealt into buckets of about ``rows``, and those on the right are copied into each.
+    """
+    buckets = (left.groupBy(key).agg(F.expr(f"int(count(1) div {rows} + 1)").alias("__buckets"))
+               .where("__buckets > 1"))
+    n = F.coalesce("__buckets", F.lit(1))
+    others = [c for c in left.columns if c != key]
+    dealt = left.join(buckets, key, "left").withColumn(
+        "__bucket", F.pmod(F.xxhash64(*others), n).cast("int")).drop("__buckets")
+    copied = right.join(buckets, key, "left").withColumn(
+        "__bucket", F.explode(F.sequence(F.lit(0), n - 1))).drop("__buckets")
+    return dealt.join(copied, [key, "__bucket"]).drop("__bucket")

@@ -13,6 +13,7 @@ from tuneflow.operators.aggregations import distinct_rows, token_counts
 from tuneflow.operators.joins import remap_ids
 from tuneflow.plans import recommend as rec
 from tuneflow.plans.recommender_jobs import TOP_RECOMMENDATIONS_SQL
+from tuneflow.publishing import publish
 from tuneflow.session import new_run_dir, table_store
 from tuneflow.sources import landing
 from tuneflow.sources.tables import read_table, valid_listens
@@ -249,13 +250,12 @@ def union_listen_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_play_counts_from_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed play lines merged into the play table, written as its new version."""
+    """Landed play lines merged into the play table, whose new version is published as ``plays``."""
     base = valid_listens(read_table(spark, folder, "listens"))
-    updates = (landing.parsed_play_lines(_lines(spark, folder)).where("valid")
-               .select("user_id", "song_id", "play_count", "loaded_at", "file_name", "line_no"))
-    run = new_run_dir(spark, "upsert_play_counts_from_lines")
-    landing.upsert_play_counts(base, updates).write.parquet(f"{run}/plays")
-    return spark.read.parquet(f"{run}/plays")
+    path = f"{new_run_dir(spark, 'upsert_play_counts_from_lines')}/plays"
+    landing.upsert_play_counts(base, landing.play_updates(_lines(spark, folder))).write.parquet(path)
+    publish(spark, "plays", folder, path)
+    return spark.read.parquet(path)
 
 
 def recommend_from_export_files(spark: SparkSession, folder: str) -> DataFrame:

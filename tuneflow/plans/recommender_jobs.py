@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tuneflow.operators.aggregations import user_tag_counts as count_user_tags
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.joins import user_tags as attach_user_tags
+from tuneflow.operators.similarity import most_similar
 from tuneflow.plans import recommend as rec
+from tuneflow.publishing import publish
 from tuneflow.session import new_run_dir, table_store
 from tuneflow.sources.tables import distinct_targets, load_listening, valid_listens
 from tuneflow.sources.textio import write_delimited
@@ -290,10 +292,13 @@ def top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_for_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """End-to-end recommendations for every target, written to a new run folder."""
+    """End-to-end recommendations for every target, published as ``recommendations``."""
     listens, targets, song_tags = _inputs(spark, folder)
-    return _stages(spark, "recommend_for_targets", listens, targets,
-                   song_tags)["recommendations"]
+    run = new_run_dir(spark, "recommend_for_targets")
+    store = table_store(spark, run)
+    stages = rec.recommendation_stages(listens, targets, store("song_tags", song_tags), store=store)
+    publish(spark, "recommendations", folder, f"{run}/recommendations")
+    return stages["recommendations"]
 
 
 def recommend_excluding_heard(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,3 +399,9 @@ def recommendation_song_reach(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_targets"), F.min("rank").alias("best_rank"),
                  F.sum((F.col("rank") == 1).cast("bigint")).alias("n_first"),
                  F.round(F.avg("rank"), 6).alias("mean_rank")))
+
+
+def similar_songs_by_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten songs with the most similar tags for every tagged song, played or not."""
+    _, _, song_tags = _inputs(spark, folder)
+    return most_similar(song_tags, k=10)

@@ -172,6 +172,12 @@ def role_line_counts(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_lines")))
 
 
+def play_updates(lines: DataFrame) -> DataFrame:
+    """Valid play lines with what orders them, as ``upsert_play_counts`` takes them."""
+    return parsed_play_lines(lines).where("valid").select(
+        "user_id", "song_id", "play_count", "loaded_at", *KEY)
+
+
 def upsert_play_counts(base: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge update rows into a play table, one current count per (user, song).
 
