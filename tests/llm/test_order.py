@@ -9,9 +9,9 @@ from llm.conftest import invented_texts
 from pyspark.sql import functions as F
 
 from tuneflow.llm.mixing import mix_sources
-from tuneflow.llm.ordering import with_running_totals
 from tuneflow.llm.packing import best_fit_plan, pack
 from tuneflow.llm.sharding import interleaved_shards
+from tuneflow.operators.ordering import with_running_totals
 
 
 def test_running_totals_per_group(spark):

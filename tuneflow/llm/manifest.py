@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneflow.llm.ordering import with_running_totals
+from tuneflow.operators.ordering import with_running_totals
 from tuneflow.session import materialise
 
 LEVELS = 8  # levels of a tree that one pass works out

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneflow.llm.ordering import with_running_totals
+from tuneflow.operators.ordering import with_running_totals
 
 OFFSETS = 32  # candidate offsets, of which each source uses the one nearest to its target
 

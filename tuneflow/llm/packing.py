@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneflow.llm.ordering import with_running_totals
+from tuneflow.operators.ordering import with_running_totals
 
 PLAN_COLUMNS = ["length", "rank_from", "rank_to", "sequence_from", "offset"]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneflow.llm.ordering import with_running_totals
+from tuneflow.operators.ordering import with_running_totals
 
 
 def interleaved_shards(rows: DataFrame, identity: Column, shards: int, source: str = "source",
