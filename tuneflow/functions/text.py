@@ -8,6 +8,9 @@ field.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +94,20 @@ def strict_long(text: Column | str) -> Column:
     """
     text = _col(text)
     return F.when(text.rlike(SIGNED_INTEGER), F.trim(text).try_cast("bigint"))
+
+
+def spelling(text: Column | str) -> Column:
+    """The text with every run of white space made one space, and none at either end."""
+    return F.trim(F.regexp_replace(_col(text), WHITESPACE_RUN, " "))
+
+
+def canonical(text: Column | str) -> Column:
+    """What spellings of one text have in common: lower case, then composed characters.
+
+    Spark has no expression for composed characters, so this one runs in Python;
+    apply it to distinct values.
+    """
+    def fold(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: unicodedata.normalize("NFC", t.lower()), na_action="ignore")
+
+    return F.pandas_udf(fold, "string")(_col(text))

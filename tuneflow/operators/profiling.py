@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneflow.functions.lists import clean_tags
+from tuneflow.functions.text import canonical, spelling
+from tuneflow.operators.joins import join_spread
 from tuneflow.operators.ranking import top_k
+from tuneflow.session import materialise
 
 
 def listener_summary(listens: DataFrame) -> DataFrame:
@@ -125,3 +128,30 @@ def favourite_song_pairs(valid: DataFrame, n_favourites: int = 20,
                 .groupBy(F.col("p.a").alias("song_id"), F.col("p.b").alias("other_song_id"))
                 .agg(F.count(F.lit(1)).alias("together")))
     return top_k(together, ("together", "other_song_id"), n_partners, group_by=["song_id"])
+
+
+def tag_names(spellings: DataFrame) -> DataFrame:
+    """``(spelling, tag)``: the most frequent variant of every spelling, ties to the first.
+
+    Canonical forms are worked out once per distinct spelling, however often it occurs.
+    """
+    counted = spellings.groupBy("spelling").agg(F.count(F.lit(1)).alias("n"))
+    keyed = materialise(counted.withColumn("key", canonical("spelling")), "spellings")
+    names = keyed.groupBy("key").agg(
+        F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("tag"))
+    return keyed.join(names, "key").select("spelling", "tag")
+
+
+def song_tag_profiles(track_tags: DataFrame, track_songs: DataFrame) -> DataFrame:
+    """``(song_id, tag, n_tracks)``: on how many of a song's tracks each tag is.
+
+    Null and blank tags are dropped, and so are tracks without a song.  Repeated
+    rows change no count; they and unmapped tracks do count for a tag's name.
+    """
+    spellings = (track_tags.select("track_id", F.explode("tags").alias("tag"))
+                 .select("track_id", spelling("tag").alias("spelling")).where("spelling != ''"))
+    tagged = join_spread(spellings.distinct(), tag_names(spellings), "spelling").select(
+        "track_id", "tag").distinct()
+    mapped = track_songs.where("song_id is not null").select("track_id", "song_id").distinct()
+    return tagged.join(mapped, "track_id").groupBy("song_id", "tag").agg(
+        F.count(F.lit(1)).alias("n_tracks"))

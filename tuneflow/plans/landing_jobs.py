@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneflow.functions.text import FIELD_SEP
 from tuneflow.operators.aggregations import distinct_rows, token_counts
 from tuneflow.operators.joins import remap_ids
 from tuneflow.plans import recommend as rec
@@ -17,6 +18,7 @@ from tuneflow.publishing import publish
 from tuneflow.session import new_run_dir, table_store
 from tuneflow.sources import landing
 from tuneflow.sources.tables import read_table, valid_listens
+from tuneflow.sources.textio import fits_line, read_plays_strictly
 
 
 def _latest(role: str, prefix: str = "") -> str:
@@ -336,3 +338,49 @@ FROM flags GROUP BY file_name, role"""
 def landing_quality_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file of a parsed role: latest lines, empty, valid and quarantined."""
     return landing.line_quality(_lines(spark, folder))
+
+
+COMPACT_LANDING_FILES_SQL = """
+SELECT split_part(file_name, '_', 1) AS role,
+       row_number() OVER (PARTITION BY split_part(file_name, '_', 1) ORDER BY file_name, line_no)
+         AS archive_line_no, file_name, line_no, line
+FROM (SELECT file_name, line_no, arg_max(line, loaded_at) AS line FROM export_lines GROUP BY 1, 2)
+WHERE NOT contains(line, chr(10))"""
+
+
+def compact_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing files packed into one text archive per role, as read back from the archives."""
+    path = f"{new_run_dir(spark, 'compact_landing_files')}/archives"
+    landing.write_archives(_lines(spark, folder), path)
+    return landing.read_archives(spark, path)
+
+
+EXCHANGE_PLAY_FILES_SQL = """
+SELECT user_id, song_id, play_count FROM listens
+WHERE song_id IS NOT NULL AND play_count IS NOT NULL
+  AND NOT regexp_matches(user_id, ' $|    |\\n|\\r') AND NOT regexp_matches(song_id, ' $|    |\\n|\\r')"""
+
+
+def exchange_play_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The play table exported as text lines for other tools, as loaded back from them.
+
+    Rows that a line can't hold are written to a table beside the export.  The
+    export becomes the current ``play_files`` only after a strict reader has found
+    the same rows in it.
+    """
+    plays = valid_listens(read_table(spark, folder, "listens"))
+    run = new_run_dir(spark, "exchange_play_files")
+    fits = fits_line(["user_id", "song_id"])
+    plays.where(~fits).write.parquet(f"{run}/set_aside")
+    plays.where(fits).select(F.concat_ws(FIELD_SEP, "user_id", "song_id", F.col("play_count").cast(
+        "string"))).write.text(f"{run}/lines", lineSep="\n")
+    loaded = read_plays_strictly(spark, f"{run}/lines")
+
+    def content(rows: DataFrame) -> tuple:
+        row = F.xxhash64("user_id", "song_id", "play_count")
+        return tuple(rows.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first())
+
+    if content(loaded) != content(plays.where(fits)):
+        raise ValueError(f"the play lines in {run}/lines do not hold the exported rows")
+    publish(spark, "play_files", folder, f"{run}/lines")
+    return loaded

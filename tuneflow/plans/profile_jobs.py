@@ -262,3 +262,26 @@ def song_neighbours_from_favourites(spark: SparkSession, folder: str) -> DataFra
 def tag_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many track tag rows carry each unordered pair of different tags."""
     return prof.tag_pairs(read_table(spark, folder, "track_tags"))
+
+
+CLEAN_SONG_TAG_PROFILES_SQL = """
+WITH spelled AS (
+  SELECT track_id, trim(regexp_replace(tag, '[ \\t\\n\\r\\f]+', ' ', 'g'), ' ') AS spelling
+  FROM (SELECT track_id, unnest(tags) AS tag FROM track_tags) WHERE tag IS NOT NULL),
+keyed AS (SELECT *, nfc_normalize(lower(spelling)) AS key FROM spelled WHERE spelling <> ''),
+names AS (
+  SELECT key, arg_min(spelling, (-n, spelling)) AS tag
+  FROM (SELECT key, spelling, count(*) AS n FROM keyed GROUP BY 1, 2) GROUP BY key)
+SELECT m.song_id, n.tag, count(DISTINCT k.track_id) AS n_tracks
+FROM keyed k JOIN names n ON n.key = k.key JOIN track_songs m ON m.track_id = k.track_id
+WHERE m.song_id IS NOT NULL GROUP BY 1, 2"""
+
+
+def clean_song_tag_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One tag profile per song, with spelling variants merged: ``(song_id, tag, n_tracks)``.
+
+    Variants differ in white space, case or the way accents are stored, and go
+    under the name that is most frequent over all tracks.
+    """
+    return prof.song_tag_profiles(read_table(spark, folder, "track_tags"),
+                                  read_table(spark, folder, "track_songs"))

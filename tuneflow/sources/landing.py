@@ -27,6 +27,8 @@ from tuneflow.functions.text import (
     split_fields,
     strict_long,
 )
+from tuneflow.operators.ordering import with_running_totals
+from tuneflow.sources.textio import read_numbered_lines
 
 KEY = ["file_name", "line_no"]
 
@@ -199,24 +201,18 @@ def upsert_play_counts(base: DataFrame, updates: DataFrame) -> DataFrame:
 def read_landing_files(spark, paths, loaded_at=None) -> DataFrame:
     """Raw text files of a landing folder as ``(file_name, line_no, line, loaded_at)``.
 
-    Each file is read whole by one task and split on LF, so line numbers are
-    exact; a final line end adds no empty line, and carriage returns stay in
-    the line for the parsers to handle.  The file name is a ``file_name=``
-    folder of the path when there is one (as ``write_landing_files`` writes),
-    else the file's own name.  ``loaded_at`` defaults to the file's
-    modification time.
+    Line numbers are exact, also of files that several tasks read in pieces.  Only
+    LF ends a line; carriage returns stay for the parsers to handle.  The file
+    name is a ``file_name=`` folder of the path when there is one (as
+    ``write_landing_files`` writes), else the file's own name.  ``loaded_at``
+    defaults to the file's modification time.
     """
-    raw = spark.read.text(paths, wholetext=True)
-    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
-    text = F.regexp_replace("value", "\n\\z", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(text, "\n"))
-    load_time = (F.col("_metadata.file_modification_time") if loaded_at is None
+    lines = read_numbered_lines(spark, paths)
+    name = F.col("file_name") if "file_name" in lines.columns else F.col("file.file_name")
+    load_time = (F.col("file.file_modification_time") if loaded_at is None
                  else F.lit(loaded_at).cast("timestamp"))
-    return (raw.select(name.alias("file_name"), load_time.alias("loaded_at"),
-                       F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line",
-                    "loaded_at"))
+    return lines.select(name.alias("file_name"), "line_no", F.col("value").alias("line"),
+                        load_time.alias("loaded_at"))
 
 
 def write_landing_files(lines: DataFrame, path: str) -> None:
@@ -263,3 +259,31 @@ def line_quality(lines: DataFrame) -> DataFrame:
     return (flags.groupBy("file_name", "role")
             .agg(F.count(F.lit(1)).alias("n_lines"), as_count("e").alias("n_empty"),
                  as_count("v").alias("n_valid"), as_count("q").alias("n_quarantined")))
+
+
+def write_archives(lines: DataFrame, path: str) -> None:
+    """The latest version of every line, packed into one text archive per role under ``path``.
+
+    ``path/text/role=<role>/`` has the lines of all files with that role, by file
+    name and line number, and ``path/index`` says for each ``archive_line_no`` where
+    the line came from.  Lines that contain a line feed go to ``path/quarantine``
+    and take no number.
+    """
+    latest = latest_line_versions(lines).select(file_role("file_name").alias("role"), *KEY, "line")
+    broken = F.col("line").contains("\n")
+    latest.where(broken).write.parquet(f"{path}/quarantine")
+    numbered = with_running_totals(latest.where(~broken), [F.col(c) for c in KEY],
+                                   {"archive_line_no": F.lit(1).cast("long")}, "role")
+    numbered.select("role", "archive_line_no", *KEY).write.parquet(f"{path}/index")
+    order = ["role", "archive_line_no"]
+    (numbered.repartitionByRange(*order).sortWithinPartitions(*order).select("role", "line")
+     .write.partitionBy("role").text(f"{path}/text", lineSep="\n"))
+
+
+def read_archives(spark, path: str) -> DataFrame:
+    """``(role, archive_line_no, file_name, line_no, line)`` of the archives under ``path``."""
+    text = read_numbered_lines(spark, f"{path}/text", through="role", schema="value string, role string")
+    index = spark.read.parquet(f"{path}/index")
+    return (text.select("role", F.col("line_no").alias("archive_line_no"), F.col("value").alias("line"))
+            .join(index, ["role", "archive_line_no"])
+            .select("role", "archive_line_no", *KEY, "line"))
