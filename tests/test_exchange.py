@@ -25,7 +25,7 @@ def small_pieces(spark):
 
 def test_lines_are_numbered_across_pieces_of_a_file(spark, tmp_path, small_pieces):
     # Made-up text with blank lines, carriage returns and lines longer than a piece.
-    lines = [("x" * (i % 170) + "\r") if i % 3 else "" for i in range(400)]
+    lines = [("x" * (i % 170) + "\r") if i % 3 else "" for i in range(401)]
     (tmp_path / "long_1.txt").write_bytes("\n".join(lines).encode())
     (tmp_path / "short_2.txt").write_bytes(b"one\ntwo\n")
     (tmp_path / "empty_3.txt").write_bytes(b"")

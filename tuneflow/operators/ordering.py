@@ -20,7 +20,7 @@ def with_running_totals(df: DataFrame, order: Sequence[Column], values: dict[str
                         group: str | None = None) -> DataFrame:
     """Add each name of ``values``, the sum up to and including the row, and ``<name>_all``.
 
-    Rows are taken in the order of ``order``, within ``group`` if it is given;
+    Rows ascend by the values of ``order``, within ``group`` if it is given;
     a null group is a group like any other.  ``<name>_all`` is the sum over the
     whole group.  ``order`` should tell all rows apart that differ, else ties
     fall either way.  The rows are stored once, so pass only columns that the
