@@ -41,12 +41,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their target shares."""
-    rows = materialise(docs.select("doc_id", "source", jobs.word_count().alias("size")), "sizes")
-    mixed = mixing.mix_sources(rows, F.col("doc_id"), jobs.SOURCE_WEIGHTS)
+    """Repeat or leave out documents so that the sources have their target shares.
+
+    Every row is a document of its own, so repeated or missing ids don't matter.
+    """
+    keyed = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed")
+    rows = keyed.select("__row", "source", jobs.word_count().alias("size"))
+    mixed = mixing.mix_sources(materialise(rows, "sizes"), F.col("__row"), jobs.SOURCE_WEIGHTS)
     taken = mixed.where("copies > 0").select(
-        F.col("doc_id").alias("__doc"), F.expr("explode(sequence(1, copies))").alias("__copy"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__doc"))).select(docs.columns)
+        "__row", F.expr("explode(sequence(1, copies))").alias("__copy"))
+    return keyed.join(taken, "__row").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

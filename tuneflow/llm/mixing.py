@@ -55,8 +55,10 @@ def mix_sources(rows: DataFrame, identity: Column, weights: Sequence[float],
     ``copies`` says how often the mix takes the row, at most ``max_repeats``
     times.  Runs over equal rows agree.  A source without words has the target 0
     and is left out.  ``identity`` orders rows of equal size; rows that agree in
-    it are interchangeable.  Only narrow rows should be passed.
+    it are interchangeable.  Only narrow rows should be passed.  Columns named like
+    the three new ones are replaced.
     """
+    rows = rows.drop("source_size", "target", "copies")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats)
     ranked = with_running_totals(rows, [-F.col("size"), F.xxhash64(F.lit(seed), identity),

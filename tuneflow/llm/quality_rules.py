@@ -109,10 +109,11 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + STYLE_RULES,
     """``docs`` with ``rejected_by``: the first rule broken in the cascade, null if kept.
 
     The rule named may differ between runs, as costs do; whether there is one
-    does not.  ``facts`` names counts of ``TextFacts`` to add as columns, which
+    does not.  A null text counts as an empty one, an empty table stays empty, and
+    every row is judged by itself, repeated or not.  ``facts`` names counts of ``TextFacts`` to add as columns, which
     then are worked out for rejected documents as well.
     """
-    sample = [row.text for row in docs.select("text").limit(SAMPLE_ROWS).toLocalIterator()]
+    sample = [row.text for row in docs.select("text").take(SAMPLE_ROWS)]
     ordered = cascade_order(sample, rules)
 
     def first_broken(text: str | None) -> tuple:

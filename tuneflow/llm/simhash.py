@@ -143,9 +143,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, max_bits: int) -> DataF
     of at most ``max_bits`` (1 or more) differing bits.  Texts without words have
     the fingerprint 0 and are linked like any other.  Equal fingerprints are
     looked at once.  Rows without id belong to a group but never name it; a
-    group of only such rows has a null ``component_id``.
+    group of only such rows has a null ``component_id``.  Columns of ``docs`` named
+    like the two new ones are replaced.
     """
-    prints = materialise(with_fingerprints(docs, shingle), "fingerprints")
+    prints = materialise(with_fingerprints(docs.drop("component_id"), shingle), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("__first"))
     labels = component_labels(fingerprint_links(distinct, max_bits))
     named = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
