@@ -102,7 +102,8 @@ def _children(members: DataFrame) -> DataFrame:
 
 def _compare(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` from ``members(node, part, leads, id)`` and ``texts(id, text)``."""
-    parts = (members.join(texts, "id").select("node", "part", "leads", "id", "text")
+    # Texts are dealt out by id at every size, so that costs grow with the input and no faster.
+    parts = (members.hint("merge").join(texts, "id").select("node", "part", "leads", "id", "text")
              .repartition("node", "part").sortWithinPartitions("node", "part", F.desc("leads"), "id"))
     kinds = arrow_schema("a long, b long")
 
@@ -142,7 +143,6 @@ def similar_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int,
             F.min("label").alias("lowest"), F.max("label").alias("highest"),
         ).where("lowest < highest").select("node", "lowest", parts.cast("int").alias("parts"))
         members = materialise(members.join(open_nodes, "node"), "open_members")
-        texts = materialise(texts.join(members.select("id").distinct(), "id", "left_semi"), "texts")
 
         large = members.where("parts > 1")
         # Those outside the node's first group come first: they have the most to find.
@@ -161,6 +161,7 @@ def similar_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int,
         if leaders.isEmpty():
             return sets.select("id").join(labels, "id", "left").select(
                 "id", F.coalesce("label", "id").alias("label"))
+        texts = materialise(texts.join(large.select("id").distinct(), "id", "left_semi"), "texts")
         rest = large.join(leaders.select("node", "id"), ["node", "id"], "left_anti")
         nodes = rest.select("node", "id", "size").join(sets.select("id", "smallest"), "id")
         for _ in range(LEVELS):
