@@ -161,7 +161,9 @@ def similar_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int,
         if leaders.isEmpty():
             return sets.select("id").join(labels, "id", "left").select(
                 "id", F.coalesce("label", "id").alias("label"))
-        texts = materialise(texts.join(large.select("id").distinct(), "id", "left_semi"), "texts")
+        # Stored first, so that Spark knows their size and may spare moving the texts.
+        wanted = materialise(large.select("id").distinct(), "wanted")
+        texts = materialise(texts.join(wanted, "id", "left_semi"), "texts")
         rest = large.join(leaders.select("node", "id"), ["node", "id"], "left_anti")
         nodes = rest.select("node", "id", "size").join(sets.select("id", "smallest"), "id")
         for _ in range(LEVELS):
