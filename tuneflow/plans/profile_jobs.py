@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from tuneflow.functions.lists import clean_tags, head
 from tuneflow.operators import profiling as prof
 from tuneflow.operators.aggregations import user_tag_counts
+from tuneflow.operators.identities import settled_plays
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.ranking import top_k
 from tuneflow.plans import recommend as rec
+from tuneflow.publishing import publish
+from tuneflow.session import new_run_dir
 from tuneflow.sources.tables import distinct_targets, read_table, valid_listens
 
 _VALID = """WITH valid AS (
@@ -285,3 +288,36 @@ def clean_song_tag_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """
     return prof.song_tag_profiles(read_table(spark, folder, "track_tags"),
                                   read_table(spark, folder, "track_songs"))
+
+
+def _names_sql(column: str, other: str) -> str:
+    """Every spelling of an id with its key, and the name that its key goes by."""
+    return f"""
+  SELECT key, arg_min(id, (-n, id)) AS name FROM (
+    SELECT id, {_key_sql("id")} AS key, count(*) AS n FROM (
+      SELECT {column} AS id FROM listens UNION ALL SELECT {column} FROM {other})
+    WHERE id IS NOT NULL GROUP BY id)
+  GROUP BY key"""
+
+
+def _key_sql(column: str) -> str:
+    return (f"translate(trim({column}, ' '), "
+            "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+
+
+CLEAN_PLAY_HISTORY_SQL = f"""
+WITH listeners AS ({_names_sql("user_id", "target_users")}),
+songs AS ({_names_sql("song_id", "track_songs")})
+SELECT u.name AS user_id, s.name AS song_id, max(l.play_count) AS play_count
+FROM listens l JOIN listeners u ON u.key = {_key_sql("l.user_id")}
+JOIN songs s ON s.key = {_key_sql("l.song_id")}
+WHERE l.play_count IS NOT NULL GROUP BY 1, 2"""
+
+
+def clean_play_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The play table with misspelt ids repaired and one count per pair, published as ``clean_plays``."""
+    path = f"{new_run_dir(spark, 'clean_play_history')}/plays"
+    settled_plays(_listens(spark, folder), read_table(spark, folder, "target_users"),
+                  read_table(spark, folder, "track_songs")).write.parquet(path)
+    publish(spark, "clean_plays", folder, path)
+    return spark.read.parquet(path)

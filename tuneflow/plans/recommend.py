@@ -319,6 +319,20 @@ def target_tag_counts(listens: DataFrame, targets: DataFrame, song_tags: DataFra
     return user_tag_counts(plays, song_tags).withColumnRenamed("user_id", "target_id")
 
 
+def song_tag_sets(song_tags: DataFrame) -> DataFrame:
+    """The distinct tags of every song over all its tag rows: ``(song_id, tag_set)``."""
+    return (song_tags.select("song_id", F.explode("tags").alias("tag")).distinct()
+            .groupBy("song_id").agg(F.collect_list("tag").alias("tag_set")))
+
+
+def taste_weights(tag_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each target's counts of its own vocabulary tags as one map: ``(target_id, weights)``."""
+    return (vocabulary.join(tag_counts, ["target_id", "tag"])
+            .groupBy("target_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("tag", "tag_count")))
+                 .alias("weights")))
+
+
 def score_candidates(candidates: DataFrame, song_tags: DataFrame,
                      tag_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``(target_id, song_id, score)`` for every distinct candidate pair.
@@ -331,19 +345,41 @@ def score_candidates(candidates: DataFrame, song_tags: DataFrame,
     tags and targets without weights score 0.
     """
     pairs = candidates.select("target_id", "song_id").distinct()
-    song_sets = (song_tags.select("song_id", F.explode("tags").alias("tag")).distinct()
-                 .groupBy("song_id").agg(F.collect_list("tag").alias("tag_set")))
-    weights = (vocabulary.join(tag_counts, ["target_id", "tag"])
-               .groupBy("target_id")
-               .agg(F.map_from_entries(F.collect_list(F.struct("tag", "tag_count")))
-                    .alias("weights")))
     score = F.aggregate(
         F.coalesce("tag_set", F.array().cast("array<string>")), F.lit(0).cast("bigint"),
         lambda acc, tag: acc + F.coalesce(F.try_element_at("weights", tag), F.lit(0)))
-    return (pairs.join(song_sets, "song_id", "left").join(weights, "target_id", "left")
+    return (pairs.join(song_tag_sets(song_tags), "song_id", "left")
+            .join(taste_weights(tag_counts, vocabulary), "target_id", "left")
             .select("target_id", "song_id", score.cast("bigint").alias("score")))
 
 
+def explain_recommendations(stages: dict[str, DataFrame], song_tags: DataFrame) -> DataFrame:
+    """Why each song was recommended: the recommendations with ``tags, points, n_neighbours``.
+
+    ``stages`` come from ``recommendation_stages``.  ``tags`` are the song's tags that
+    earned points, most points first (ties to the larger tag), and ``points`` what
+    each earned; they add up to the score, and are empty for a score of 0.
+    ``n_neighbours`` is the number of similar listeners who brought the song in.
+    """
+    recommended = stages["recommendations"]
+    supporters = (stages["candidates"]
+                  .join(recommended.select("target_id", "song_id"), ["target_id", "song_id"],
+                        "left_semi")
+                  .select("target_id", "song_id", "user_id").distinct()
+                  .groupBy("target_id", "song_id").agg(F.count(F.lit(1)).alias("n_neighbours")))
+    weights = taste_weights(stages["tag_counts"], stages["vocabulary"])
+    earned = F.transform(
+        F.filter("tag_set", lambda tag: F.try_element_at("weights", tag).isNotNull()),
+        lambda tag: F.struct(F.try_element_at("weights", tag).alias("points"), tag.alias("tag")))
+    nothing = F.array().cast("array<struct<points:bigint,tag:string>>")
+    earned = F.sort_array(F.coalesce(earned, nothing), asc=False)
+    return (recommended.join(supporters, ["target_id", "song_id"])
+            .join(song_tag_sets(song_tags), "song_id", "left").join(weights, "target_id", "left")
+            .withColumn("earned", earned)
+            .select("target_id", "song_id", "score", "rank", F.col("earned.tag").alias("tags"),
+                    F.col("earned.points").alias("points"), "n_neighbours"))
+
+
 def exclude_heard(scores: DataFrame, listens: DataFrame) -> DataFrame:
     """Drop (target, song) pairs the target has any listen row for, whatever its count."""
     heard = (listens.where(F.col("song_id").isNotNull())

@@ -138,6 +138,14 @@ SELECT target_id, song_id, score FROM scores"""
 TOP_RECOMMENDATIONS_SQL = _with(*_UP_TO_RECS) + """
 SELECT target_id, song_id, score, CAST(rank AS BIGINT) AS rank FROM recs"""
 
+# What the stages say about each target, one row per fact, to compare two runs.
+RECOMMENDER_FACTS_SQL = _with(*_UP_TO_RECS) + """
+SELECT target_id, 'seed' AS what, song_id AS item, 0 AS n, 0 AS place FROM seeds
+UNION SELECT target_id, 'neighbour', user_id, 0, 0 FROM neighbours
+UNION SELECT target_id, 'candidate', song_id, 0, 0 FROM candidates
+UNION SELECT user_id, 'tag', tag, tag_count, 0 FROM utc JOIN targets ON target_id = user_id
+UNION SELECT target_id, 'result', song_id, score, rank FROM recs"""
+
 RECOMMEND_EXCLUDING_HEARD_SQL = _with(*_UP_TO_VOCAB, _UTC, _SCORES) + """
 SELECT target_id, song_id, score, CAST(rank AS BIGINT) AS rank FROM (
   SELECT s.target_id, s.song_id, s.score,
@@ -405,3 +413,28 @@ def similar_songs_by_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The ten songs with the most similar tags for every tagged song, played or not."""
     _, _, song_tags = _inputs(spark, folder)
     return most_similar(song_tags, k=10)
+
+
+EXPLAIN_RECOMMENDATIONS_SQL = _with(*_UP_TO_RECS) + """,
+earned AS (
+  SELECT r.target_id, r.song_id, list(u.tag ORDER BY u.tag_count DESC, u.tag DESC) AS tags,
+         list(CAST(u.tag_count AS BIGINT) ORDER BY u.tag_count DESC, u.tag DESC) AS points
+  FROM recs r JOIN song_tag_set g ON g.song_id = r.song_id
+  JOIN vocabulary v ON v.target_id = r.target_id AND v.tag = g.tag
+  JOIN utc u ON u.user_id = r.target_id AND u.tag = g.tag
+  GROUP BY 1, 2),
+supporters AS (
+  SELECT target_id, song_id, count(DISTINCT user_id) AS n_neighbours FROM candidates GROUP BY 1, 2)
+SELECT r.target_id, r.song_id, r.score, CAST(r.rank AS BIGINT) AS rank,
+       coalesce(e.tags, []) AS tags, coalesce(e.points, []) AS points, s.n_neighbours
+FROM recs r JOIN supporters s ON s.target_id = r.target_id AND s.song_id = r.song_id
+LEFT JOIN earned e ON e.target_id = r.target_id AND e.song_id = r.song_id"""
+
+
+def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recommended song with the tags that earned its score and its supporting listeners."""
+    listens, targets, song_tags = _inputs(spark, folder)
+    song_tags = table_store(spark, new_run_dir(spark, "explain_recommendations"))(
+        "song_tags", song_tags)
+    return rec.explain_recommendations(
+        _stages(spark, "explain_recommendations", listens, targets, song_tags), song_tags)

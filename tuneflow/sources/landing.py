@@ -180,6 +180,15 @@ def play_updates(lines: DataFrame) -> DataFrame:
         "user_id", "song_id", "play_count", "loaded_at", *KEY)
 
 
+def latest_play_file(lines: DataFrame) -> str | None:
+    """The name of the file with valid play lines that was loaded last, ties to the greater name."""
+    files = parse_play_lines(lines).select("file_name").distinct()
+    last = (lines.join(files, "file_name", "left_semi").groupBy("file_name")
+            .agg(F.max("loaded_at").alias("loaded_at"))
+            .agg(F.max(F.struct("loaded_at", "file_name")).alias("last")).first())
+    return last["last"] and last["last"]["file_name"]
+
+
 def upsert_play_counts(base: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge update rows into a play table, one current count per (user, song).
 
