@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneflow.operators.aggregations import user_tag_counts as count_user_tags
+from tuneflow.operators.audience import best_fitting_rows
+from tuneflow.operators.factors import dense_ids
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.joins import user_tags as attach_user_tags
 from tuneflow.operators.similarity import most_similar
@@ -22,7 +24,7 @@ from tuneflow.plans import recommend as rec
 from tuneflow.publishing import publish
 from tuneflow.session import new_run_dir, table_store
 from tuneflow.sources.tables import distinct_targets, load_listening, valid_listens
-from tuneflow.sources.textio import write_delimited
+from tuneflow.sources.textio import read_matrix, write_delimited
 
 # ---------------------------------------------------------------------------
 # Equivalent SQL, built from shared steps.
@@ -438,3 +440,52 @@ def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
         "song_tags", song_tags)
     return rec.explain_recommendations(
         _stages(spark, "explain_recommendations", listens, targets, song_tags), song_tags)
+
+
+# Among listeners who fit equally well any may come first, so this states only the fits.
+FITS_OF_FIRST_AUDIENCE_SQL = _with(_VALID, _SONG_TAGS, _UTC) + """,
+new_tags AS (
+  SELECT DISTINCT song_id, tag FROM (SELECT song_id, unnest(tags) AS tag FROM song_tags)
+  WHERE song_id NOT IN (SELECT song_id FROM listens WHERE song_id IS NOT NULL)),
+sizes AS (SELECT song_id, count(*) AS n FROM new_tags GROUP BY 1),
+lengths AS (SELECT user_id, sqrt(sum(tag_count * tag_count)) AS length FROM utc GROUP BY 1),
+fits AS (
+  SELECT g.song_id, u.user_id, sum(u.tag_count) / sqrt(any_value(s.n)) / any_value(l.length) AS fit
+  FROM new_tags g JOIN utc u ON u.tag = g.tag JOIN sizes s ON s.song_id = g.song_id
+  JOIN lengths l ON l.user_id = u.user_id GROUP BY 1, 2)
+SELECT song_id, round(fit, 9) AS fit, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY fit DESC) AS rank FROM fits)
+WHERE rank <= 100"""
+
+
+def first_audience_of_new_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each tagged song without plays, the 100 listeners whose taste fits its tags best.
+
+    The song-by-tag and listener-by-tag matrices are written as text for other tools,
+    with numbered rows and columns, and the scores come from what was written.
+    """
+    listens, _, song_tags = _inputs(spark, folder)
+    run = new_run_dir(spark, "first_audience_of_new_songs")
+    store = table_store(spark, run)
+    song_tags = store("song_tags", song_tags)
+    new = song_tags.join(listens.select("song_id"), "song_id", "left_anti")
+    song_cells = store("song_cells", new.select("song_id", F.explode("tags").alias("tag")).distinct()
+                       .withColumn("value", F.lit(1)))
+    listener_cells = store("listener_cells", count_user_tags(valid_listens(listens), song_tags)
+                           .withColumnRenamed("tag_count", "value"))
+    tags = song_cells.select("tag").union(listener_cells.select("tag"))
+    tag_ids = store("tags", dense_ids(tags, "tag", "col_id").withColumn("col_id", F.expr("col_id + 1")))
+
+    def written(cells: DataFrame, name: str, owner: str) -> tuple[DataFrame, DataFrame]:
+        ids = store(f"{name}_rows", dense_ids(cells, owner, "row_id").withColumn(
+            "row_id", F.expr("row_id + 1")))
+        write_delimited(cells.join(ids, owner).join(tag_ids, "tag"), f"{run}/{name}_matrix",
+                        ["row_id", "col_id", "value"], sep="\t")
+        return ids, read_matrix(spark, f"{run}/{name}_matrix")
+
+    songs, song_matrix = written(song_cells, "song", "song_id")
+    listeners, listener_matrix = written(listener_cells, "listener", "user_id")
+    best = best_fitting_rows(song_matrix, listener_matrix, k=100)
+    return (best.join(songs.withColumnRenamed("row_id", "song"), "song")
+            .join(listeners.withColumnRenamed("row_id", "listener"), "listener")
+            .select("song_id", "user_id", "fit", "rank"))
