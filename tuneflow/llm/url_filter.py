@@ -117,7 +117,7 @@ def fit_urls(urls: DataFrame, rows: int = TRAINING_ROWS, seed: int = 17) -> UrlM
         (F.col("n") / total).alias("suffix_share"))
     share = min(1.0, rows / labelled)
     picked = urls.where("blocked is not null").where(
-        F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20)))
+        F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 62)) < int(share * (1 << 62)))
     lexical = _lexical(_with_suffixes(picked, suffixes)).persist()
     trees = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
