@@ -59,6 +59,21 @@ def test_play_line_ingest_replaces_reloaded_lines(spark):
                      ("plays_20260101_1.txt", 2, "u2", "s2", 4)}
 
 
+def test_totals_take_room_for_keys_not_for_batches(spark):
+    folder = tempfile.mkdtemp(prefix="tf-batches-")
+    schema = "song_id string, play_count long"
+    spark.createDataFrame([("a", 1), ("b", None)], schema).repartition(8).write.parquet(
+        f"{folder}/t")
+    for _ in range(3):
+        spark.createDataFrame([("a", 1), ("b", 2)], schema).repartition(8).write.mode(
+            "append").parquet(f"{folder}/t")
+    totals = jobs.read_stream(spark, f"{folder}/t", max_files=1).groupBy("song_id").agg(
+        F.count(F.lit(1)), F.sum("play_count"))
+    result = jobs.keep_totals(totals, f"{folder}/checkpoint")
+    assert len(os.listdir(f"{folder}/checkpoint/commits")) > 8  # with checksum files
+    assert {tuple(r) for r in result.collect()} == {("a", 4, 4), ("b", 4, 6)}
+
+
 RUN_TOTALS = """
 import sys
 from tuneflow.session import build_session

@@ -19,4 +19,4 @@ Packages:
 
 __all__ = ["__version__"]
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

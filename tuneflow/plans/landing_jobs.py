@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneflow.functions.text import FIELD_SEP
+from tuneflow.keyed_table import merge_rows
 from tuneflow.operators.aggregations import distinct_rows, token_counts
 from tuneflow.operators.joins import remap_ids
 from tuneflow.plans import recommend as rec
@@ -17,7 +18,7 @@ from tuneflow.plans.recommender_jobs import TOP_RECOMMENDATIONS_SQL
 from tuneflow.publishing import publish
 from tuneflow.session import new_run_dir, table_store
 from tuneflow.sources import landing
-from tuneflow.sources.tables import read_table, valid_listens
+from tuneflow.sources.tables import read_table, source_version, table_path, valid_listens
 from tuneflow.sources.textio import fits_line, read_plays_strictly
 
 
@@ -252,12 +253,21 @@ def union_listen_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_play_counts_from_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed play lines merged into the play table, whose new version is published as ``plays``."""
+    """Landed play lines merged into the stored play table ``merged_plays`` of the folder.
+
+    Each run builds on the table that the last one left and rewrites only the groups
+    of listeners for whom a count changes.  A pair without landed line has its largest
+    count of the play table.  When a line is loaded again for another pair, the count
+    it gave before stays, as a merge takes nothing back.
+    """
+    source = "|".join(source_version(spark, table_path(folder, name))
+                      for name in ("listens", "export_lines"))
+    updates = landing.play_updates(_lines(spark, folder))
     base = valid_listens(read_table(spark, folder, "listens"))
-    path = f"{new_run_dir(spark, 'upsert_play_counts_from_lines')}/plays"
-    landing.upsert_play_counts(base, landing.play_updates(_lines(spark, folder))).write.parquet(path)
-    publish(spark, "plays", folder, path)
-    return spark.read.parquet(path)
+    rows = updates.unionByName(base, allowMissingColumns=True)
+    merged = merge_rows(rows, "merged_plays", source, ["user_id", "song_id"],
+                        ["loaded_at", *landing.KEY], group_by=["user_id"])
+    return (rows.limit(0) if merged is None else merged).select("user_id", "song_id", "play_count")
 
 
 def recommend_from_export_files(spark: SparkSession, folder: str) -> DataFrame:

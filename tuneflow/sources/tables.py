@@ -13,9 +13,31 @@ from pyspark.sql import functions as F
 from tuneflow.functions.lists import clean_tags
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def file_status(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path)
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """What a stream's checkpoint, or a table merged from ``path``, belongs to.
+
+    A folder gains files and keeps its checkpoint.  A table in a single file can
+    only be replaced, which makes it another source: its totals start anew.
+    """
+    status = file_status(spark, path)
+    if status.isDirectory():
+        return path
+    return f"{path}?{status.getLen()}-{status.getModificationTime()}"
 
 
 def valid_listens(listens: DataFrame) -> DataFrame:

@@ -6,16 +6,15 @@ data present has been processed (``availableNow``).  Called again, it resumes
 from the checkpoint: files already processed are not read twice, and new files
 are picked up.
 
-Two sink patterns are used:
+Rows (quarantined lines) go to Parquet file sinks, whose commit log makes each
+micro-batch visible exactly once even after a restart.  Parsed lines are merged by
+key into a stored table, where a batch that is replayed changes nothing.
 
-* Row outputs (parsed lines, quarantine) go to Parquet file sinks, whose commit
-  log makes each micro-batch visible exactly once even after a restart.
-* Running aggregates run in ``update`` mode and append each micro-batch's
-  changed rows, tagged with the batch id, to a Parquet table.  The current
-  value of a key is its row from the newest batch.  A batch replayed after a
-  failure recomputes the same rows from the same state version, so a replay
-  can add only identical copies, which the newest-row read collapses; nothing is
-  ever counted twice.
+Running totals stay where Spark keeps them anyway, in the query's state store, and
+are read from there: one row per key, as of the last batch that was committed.
+Spark clears old versions of the state away by itself, so nothing grows with
+the number of batches.  A total that was read stays readable while the next
+``spark.sql.streaming.minBatchesToRetain`` batches run; write it out to keep it.
 
 Aggregates keyed by file date and role keep no watermark on purpose: files can
 land weeks after their nominal date and must still be counted, and the state is
@@ -24,41 +23,20 @@ bounded by the number of (date, role) pairs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneflow.functions.text import tokens
+from tuneflow.keyed_table import merge_rows
+from tuneflow.publishing import published
 from tuneflow.session import stream_dir
 from tuneflow.sources import landing
+from tuneflow.sources.tables import file_status, source_version, table_path
 
 
 OLDEST_FILE = "36500d"  # a hundred years: no landed file is too old
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
-def _status(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path)
-
-
-def source_version(spark: SparkSession, path: str) -> str:
-    """What a stream's checkpoint belongs to.
-
-    A folder gains files and keeps its checkpoint.  A table in a single file can
-    only be replaced, which makes it another source: its totals start anew.
-    """
-    status = _status(spark, path)
-    if status.isDirectory():
-        return path
-    return f"{path}?{status.getLen()}-{status.getModificationTime()}"
-
-
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream over the Parquet data at ``path`` with the table's schema.
 
@@ -71,7 +49,7 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
               .option("maxFileAge", OLDEST_FILE))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _status(spark, path).isDirectory():
+    if file_status(spark, path).isDirectory():
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or "/")
@@ -91,52 +69,44 @@ def append_rows(df: DataFrame, out: str, checkpoint: str) -> None:
     _run_to_end(query)
 
 
-def update_aggregate(agg: DataFrame, out: str, checkpoint: str) -> None:
-    """Run a streaming aggregate in update mode, appending changed rows per batch."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-            "append").parquet(out)
+def keep_totals(agg: DataFrame, checkpoint: str) -> DataFrame:
+    """Run a streaming aggregate until caught up; its keys and aggregation values so far.
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
+    The values carry the names of Spark's aggregation buffers: ``count``, ``sum``, ``max``.
+    """
+    query = (agg.writeStream.format("noop").outputMode("update")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run_to_end(query)
-
-
-def current_values(spark: SparkSession, out: str, keys: Sequence[str],
-                   values: Sequence[str]) -> DataFrame:
-    """The newest row of every key in a table written by ``update_aggregate``."""
-    stored = spark.read.parquet(out)
-    newest = F.max_by(F.struct(*values), "batch_id").alias("v")
-    return stored.groupBy(*keys).agg(newest).select(*keys, *[f"v.{c}" for c in values])
+    return (agg.sparkSession.read.format("statestore").load(checkpoint)
+            .select("key.*", "value.*"))
 
 
 def streaming_play_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse play lines as files land; quarantine bad lines; resolve reloads by line key.
+    """Parse play lines as files land; quarantine bad lines; replace lines loaded again.
 
-    The parsed table keeps every version of every play line with its load time;
-    reading it takes each (file_name, line_no) at its latest load, so a file
-    loaded again replaces its earlier lines, and keeps the valid ones.
+    The stored table ``play_lines`` has one row per (file_name, line_no), that of
+    the latest load, whether it is valid or not.  Returns the valid ones.
     """
     source = table_path(folder, "export_lines")
     base = stream_dir(spark, "streaming_play_line_ingest", source_version(spark, source))
-    lines = read_stream(spark, source).where(landing.has_role("plays"))
-    parsed = landing.parse_play_fields(lines)
-    append_rows(parsed, f"{base}/parsed", f"{base}/checkpoint_parsed")
+    parsed = landing.parse_play_fields(read_stream(spark, source).where(landing.has_role("plays")))
     bad = parsed.where(~F.col("valid") & ~F.col("empty"))
     append_rows(bad.select(*landing.KEY, "line", "loaded_at"),
                 f"{base}/quarantine", f"{base}/checkpoint_quarantine")
-    return ingested_play_lines(spark, f"{base}/parsed")
 
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_rows(batch, "play_lines", base, landing.KEY, ["loaded_at"], group_by=["file_name"])
 
-def ingested_play_lines(spark: SparkSession, parsed_path: str) -> DataFrame:
-    """The current valid play lines of an ingest table, one per (file_name, line_no)."""
-    stored = spark.read.parquet(parsed_path)
-    newest = F.max_by(F.struct("valid", "user_id", "song_id", "play_count"), "loaded_at")
-    # Lines that were empty at their latest load are skipped, like invalid ones.
-    return (stored.groupBy(*landing.KEY).agg(newest.alias("v"))
-            .where("v.valid")
-            .select(*landing.KEY, "v.user_id", "v.song_id", "v.play_count"))
+    rows = parsed.select(*landing.KEY, "loaded_at", "valid", "user_id", "song_id", "play_count")
+    query = (rows.writeStream.foreachBatch(merge)
+             .option("checkpointLocation", f"{base}/checkpoint_lines")
+             .trigger(availableNow=True).start())
+    _run_to_end(query)
+    stored = published(spark, "play_lines", base)
+    if stored is None:  # no play line has landed yet
+        stored = spark.createDataFrame([], rows.schema)
+    return stored.where("valid").select(*landing.KEY, "user_id", "song_id", "play_count")
 
 
 def streaming_song_play_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,11 +115,10 @@ def streaming_song_play_totals(spark: SparkSession, folder: str) -> DataFrame:
     base = stream_dir(spark, "streaming_song_play_totals", source_version(spark, source))
     totals = (read_stream(spark, source).where(F.col("song_id").isNotNull())
               .groupBy("song_id")
-              .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.coalesce(F.sum("play_count"), F.lit(0)).cast("bigint")
-                   .alias("total_plays")))
-    update_aggregate(totals, f"{base}/totals", f"{base}/checkpoint")
-    return current_values(spark, f"{base}/totals", ["song_id"], ["n_rows", "total_plays"])
+              .agg(F.count(F.lit(1)), F.sum("play_count")))
+    return keep_totals(totals, f"{base}/checkpoint").select(
+        "song_id", F.col("count").alias("n_rows"),
+        F.coalesce("sum", F.lit(0)).cast("bigint").alias("total_plays"))
 
 
 def streaming_line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,16 +126,15 @@ def streaming_line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     source = table_path(folder, "export_lines")
     base = stream_dir(spark, "streaming_line_token_counts", source_version(spark, source))
     counts = (read_stream(spark, source).select(F.explode(tokens("line")).alias("token"))
-              .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
-    update_aggregate(counts, f"{base}/counts", f"{base}/checkpoint")
-    return current_values(spark, f"{base}/counts", ["token"], ["n"])
+              .groupBy("token").agg(F.count(F.lit(1))))
+    return keep_totals(counts, f"{base}/checkpoint").select("token", F.col("count").alias("n"))
 
 
 def lines_per_file_date(spark: SparkSession, folder: str) -> DataFrame:
     """Per nominal file date and role: lines landed and the last load time, late files too."""
     source = table_path(folder, "export_lines")
     base = stream_dir(spark, "lines_per_file_date", source_version(spark, source))
-    update_aggregate(landing.lines_per_file_date(read_stream(spark, source)),
-                     f"{base}/per_date", f"{base}/checkpoint")
-    return current_values(spark, f"{base}/per_date", ["file_date", "role"],
-                          ["n_lines", "last_loaded_at"])
+    per_date = keep_totals(landing.lines_per_file_date(read_stream(spark, source)),
+                           f"{base}/checkpoint")
+    return per_date.select("file_date", "role", F.col("count").alias("n_lines"),
+                           F.col("max").alias("last_loaded_at"))
