@@ -75,6 +75,14 @@ def test_mix_meets_targets(spark):
     expected = targets_by_hand(dict(sizes), (5, 2, 1))
     assert target == pytest.approx(expected)
     assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] + 3 for s in target)
+    # One offset per source: along a source, longest first, the copies so far stay within
+    # one of the expected ones.  Checked after each length, as equal ones are in any order.
+    for source in target:
+        mine = sorted((r for r in got if r.source == source), key=lambda r: -r["size"])
+        rate = target[source] / max(sizes[source], 1)
+        for i, r in enumerate(mine):
+            if i + 1 == len(mine) or mine[i + 1]["size"] < r["size"]:
+                assert abs(sum(x.copies for x in mine[:i + 1]) - (i + 1) * rate) < 1 + 1e-9
     again = mix_sources(df.repartition(2), F.col("doc_id"), (5, 2, 1)).collect()
     assert Counter(map(tuple, again)) == Counter(map(tuple, got))
     assert mix_sources(df.limit(0), F.col("doc_id"), (5, 2, 1)).count() == 0

@@ -2,7 +2,7 @@
 
 Every source gets a target number of words.  A document of a source is expected
 ``target / source size`` times in the mix.  Along the documents of a source,
-longest first, these expectations are summed, one offset is added, and a
+longest first, these expectations are summed, one random offset is added, and a
 document is taken once for every whole number that the sum crosses at it.  So
 each count is the expectation rounded down or up, and because neighbours in the
 order are about equally long, the words taken stay close to the target.
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tuneflow.operators.ordering import with_running_totals
 
-OFFSETS = 32  # candidate offsets, of which each source uses the one nearest to its target
-
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int = 3) -> DataFrame:
     """Targets of sources ``(source, source_size)``: adds ``target``.
@@ -68,21 +66,9 @@ def mix_sources(rows: DataFrame, identity: Column, weights: Sequence[float],
         "__rate", F.when(F.col("source_size") == 0, 0.0)
         .otherwise(F.col("target") / F.col("source_size")))
 
-    def copies(offset: Column) -> Column:
-        return (F.floor(F.col("__rank") * F.col("__rate") + offset)
-                - F.floor((F.col("__rank") - 1) * F.col("__rate") + offset))
-
-    # Offsets are spread evenly from a seeded start, shifted per source.
-    start = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 20))
-    offsets = [F.pmod(start + (k << 20) // OFFSETS, F.lit(1 << 20)) / (1 << 20)
-               for k in range(OFFSETS)]
-    misses = [F.abs(F.sum(copies(offset) * F.col("size")) - F.first("target")).alias(f"m{k}")
-              for k, offset in enumerate(offsets)]
-    tried = rated.groupBy("source").agg(*misses)
-    miss = F.array(*[F.col(f"m{k}") for k in range(OFFSETS)])
-    best = tried.select(F.col("source").alias("__best_source"),
-                        (F.array_position(miss, F.array_min(miss)) - 1).alias("__k"))
-    offset = F.pmod(start + F.expr(f"(__k << 20) div {OFFSETS}"), F.lit(1 << 20)) / (1 << 20)
-    return (rated.join(best, F.col("source").eqNullSafe(F.col("__best_source")))
-            .withColumn("copies", copies(offset))
-            .drop("__source", "__best_source", "__k", "__rank", "__rank_all", "__rate"))
+    # One offset per source, seeded so that reruns agree.
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))),
+                    F.lit(1 << 20)) / (1 << 20)
+    crossed = (F.floor(F.col("__rank") * F.col("__rate") + offset)
+               - F.floor((F.col("__rank") - 1) * F.col("__rate") + offset))
+    return rated.withColumn("copies", crossed).drop("__source", "__rank", "__rank_all", "__rate")
