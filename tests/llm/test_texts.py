@@ -160,6 +160,29 @@ def test_quality_facts_by_hand(corpus):
     assert [got[0], got[3], got[9]] == [None, "too_short", "symbols"] and got[6]
 
 
+def test_style_facts_by_hand():
+    facts = quality_rules.TextFacts("- a a a\n  * b 12...\n\u2022 c\u2026 \r\nplain - line")
+    assert (facts.n_bullet_lines, facts.n_open_lines, facts.n_stutters) == (3, 2, 2)
+    assert quality_rules.TextFacts("ab 12 \u00e9 - w7 7").n_letter_words == 3
+    for text in (None, "", " \n "):
+        empty = quality_rules.TextFacts(text)
+        assert (empty.n_stutters, empty.n_open_lines, empty.n_letter_words) == (0, 0, 0)
+
+
+def test_rules_agree_with_quality_labels(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{mid_dir}/labels.parquet").select("doc_id", "quality")
+    # Short texts are rejected whatever their label says.
+    rules = [r for r in quality_rules.BASE_RULES + quality_rules.STYLE_RULES
+             if r.name != "too_short"]
+    judged = quality_rules.judge(docs.join(labels, "doc_id"), rules, ["n_words"]).where(
+        "n_words >= 20").selectExpr("quality", "rejected_by is null as kept").collect()
+    bad = [r.kept for r in judged if r.quality == 0]
+    good = [r.kept for r in judged if r.quality == 1]
+    assert len(bad) - sum(bad) >= 0.95 * len(bad)
+    assert sum(good) >= 0.98 * len(good)
+
+
 def test_cheap_and_strict_rules_go_first():
     slow = quality_rules.Rule("slow", lambda t: sum(range(20_000)) < 0)
     strict = quality_rules.Rule("strict", lambda t: True)

@@ -22,6 +22,9 @@ from tuneflow.llm.hashing import window_hashes, words_of
 SAMPLE_ROWS = 500  # documents on which the rules are timed
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
+BULLETS = ("-", "*", "\u2022", "\u2023", "\u25aa", "\u25cf")  # hyphen, star, dots and triangle
+ELLIPSES = ("...", "\u2026")
+IS_LETTER = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
 
 
 class TextFacts:
@@ -57,11 +60,37 @@ class TextFacts:
         """Lines with a word that equal an earlier one."""
         return len(self.lines) - len(set(self.lines))
 
+    @property
+    def n_bullet_lines(self) -> int:
+        return sum(line.lstrip(" \t").startswith(BULLETS) for line in self.lines)
+
+    @property
+    def n_open_lines(self) -> int:
+        """Lines that break off with an ellipsis."""
+        return sum(line.rstrip(" \t\r").endswith(ELLIPSES) for line in self.lines)
+
+    @property
+    def n_letter_words(self) -> int:
+        """Words with a letter in them; bytes beyond ASCII count as letters."""
+        if not self.words:
+            return 0
+        letters = IS_LETTER[np.frombuffer(b"".join(self.words), np.uint8)]
+        ends = np.cumsum(np.fromiter(map(len, self.words), np.int64, self.n_words))
+        return int(np.logical_or.reduceat(letters, np.append(0, ends[:-1])).sum())
+
+    @cached_property
+    def word_ids(self) -> np.ndarray:
+        return np.fromiter(map(hash, self.words), np.int64, self.n_words).view(np.uint64)
+
+    @property
+    def n_stutters(self) -> int:
+        """Words that equal the word before them."""
+        return int((self.word_ids[1:] == self.word_ids[:-1]).sum())
+
     @cached_property
     def n_repeat_words(self) -> int:
         """Words in windows of eight words that the text has twice or more."""
-        ids = np.fromiter(map(hash, self.words), np.int64, self.n_words).view(np.uint64)
-        windows = window_hashes(ids, REPEAT_WINDOW)
+        windows = window_hashes(self.word_ids, REPEAT_WINDOW)
         order = np.argsort(windows)
         equal = windows[order[1:]] == windows[order[:-1]]
         if not equal.any():
@@ -90,6 +119,10 @@ STYLE_RULES = (
     Rule("symbols", lambda t: 10 * t.n_symbols > t.n_words),
     Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
     Rule("repeated_lines", lambda t: 2 * t.n_dup_lines > len(t.lines)),
+    Rule("stutter", lambda t: 5 * t.n_stutters > t.n_words),
+    Rule("few_letters", lambda t: 5 * t.n_letter_words < 4 * t.n_words),
+    Rule("bullet_lines", lambda t: 10 * t.n_bullet_lines > 9 * len(t.lines)),
+    Rule("open_lines", lambda t: 10 * t.n_open_lines > 3 * len(t.lines)),
 )
 
 
@@ -110,8 +143,9 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + STYLE_RULES,
 
     The rule named may differ between runs, as costs do; whether there is one
     does not.  A null text counts as an empty one, an empty table stays empty, and
-    every row is judged by itself, repeated or not.  ``facts`` names counts of ``TextFacts`` to add as columns, which
-    then are worked out for rejected documents as well.
+    every row is judged by itself, repeated or not.  ``facts`` names counts of
+    ``TextFacts`` to add as columns, which then are worked out for rejected
+    documents as well.
     """
     sample = [row.text for row in docs.select("text").take(SAMPLE_ROWS)]
     ordered = cascade_order(sample, rules)
