@@ -15,7 +15,7 @@ import xxhash
 from llm.conftest import invented_texts
 
 import corpus_pipeline
-from tuneflow.llm import chunk_fingerprints, quality_rules, simhash, tokens, url_filter
+from tuneflow.llm import chunk_fingerprints, jobs, quality_rules, simhash, tokens, url_filter
 
 
 def test_fingerprints_survive_shifts():
@@ -190,9 +190,9 @@ def test_cheap_and_strict_rules_go_first():
 
 
 def test_urls_follow_the_longest_rule(spark):
-    rules = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"))
+    rules = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"))
     cases = {"http://a.Example.ORG/es/2?x=/": ("a.example.org", "/es/2", "example.org/es/", "block"),
-             "http://example.org/en/17#t": ("example.org", "/en/17", "example.org/en/1", "allow"),
+             "http://example.org/en/17#t": ("example.org", "/en/17", "example.org/en/1", "block"),
              "http://badexample.org/es/2": ("badexample.org", "/es/2", "org/", "allow"),
              "http://org": ("org", "", None, None), "no scheme/org/": ("", "", None, None),
              "//x://y.org?q=/a": ("y.org", "", None, None), None: ("", "", None, None)}
@@ -203,6 +203,16 @@ def test_urls_follow_the_longest_rule(spark):
         assert r.verdict == verdict if verdict else r.verdict in ("allow", "block")
 
 
+def test_page_rules_block_and_allow(spark, tmp_path):
+    cases = {"http://example.org/en/17": "block", "http://a.example.org/en/1": "block",
+             "http://example.org/en/2": "allow", "http://example.org/es/": "block",
+             "http://a.org/es/": "allow", "http://a.com/fr/1": "allow", "http://a.com/de/1": "block"}
+    rows = [(i, url) for i, url in enumerate(cases)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r.verdict for r in jobs.filter_urls(spark, str(tmp_path)).collect()}
+    assert [found[i] for i, _ in rows] == list(cases.values())
+
+
 def test_trees_recognise_held_out_urls(spark):
     rng = random.Random(5)
     rows = [(f"http://site{rng.randrange(99)}.example/{'news' if good else 'x9-8-7' * 3}/"

@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
-URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"),
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block"))
 WORDS = "[^\\x20\\x09-\\x0D]+"
 
