@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tuneflow.operators.joins import remap_ids
 from tuneflow.operators.matrix import matrix_multiply, shaped_multiply
+from tuneflow.operators.ordering import from_numbers, order_numbers, to_numbers
 from tuneflow.plans import recommend as rec
 from tuneflow.plans.recommender_jobs import run_report
+from tuneflow.session import materialise
 from tuneflow.sources.tables import distinct_targets, read_table
 
 PLAYS = [("u1", "s1", 5), ("u1", "s2", 3), ("u1", "s3", 3), ("u2", "s1", 2), ("u2", "s3", 4),
@@ -55,6 +57,24 @@ def test_stages(example):
     assert recs == [("s4", 5), ("s3", 4), ("s1", 4), ("s2", 1), ("s5", 0)]
 
 
+def test_stages_are_kept_with_numbers_for_ids(example):
+    kept = {}
+    rec.recommendation_stages(*example, store=lambda name, df: kept.setdefault(name, df))
+    for name in ("seeds", "neighbours", "candidates"):
+        assert {kind for _, kind in kept[name].dtypes} == {"bigint"}
+    assert dict(kept["recommendations"].dtypes)["target_id"] == "string"
+
+
+def test_numbers_keep_the_order_of_ids(spark):
+    ids = ["b", "a", "ab", "é", "Z", "", "b", "10", "9"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    numbers = materialise(order_numbers(df.repartition(4), "id"), "numbers")
+    found = [r.id for r in numbers.orderBy("number").collect()]
+    assert found == sorted(set(ids), key=lambda i: i.encode())
+    back = from_numbers(to_numbers(df, "id", numbers), "id", numbers)
+    assert sorted(r.id for r in back.collect()) == sorted(ids)
+
+
 def test_candidate_tag_bag_keeps_repeats(example):
     plays, targets, song_tags = example
     st = rec.recommendation_stages(plays, targets, song_tags)
