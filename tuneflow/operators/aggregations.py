@@ -39,11 +39,17 @@ def user_tag_counts(listens: DataFrame, song_tags: DataFrame) -> DataFrame:
     """How often each tag occurs over the tag lists of the songs each user played.
 
     Equal to exploding ``user_tags`` and counting, but tag lists are first
-    collapsed to per-song tag counts, so each listen row joins one short row per
-    distinct tag instead of repeating whole lists.  ``(user_id, tag, tag_count)``.
+    collapsed to per-song tag counts.  They travel to the listener as one row per
+    listen row and are only there multiplied out, so the counts need no shuffle of
+    their own and stay grouped by user.  ``(user_id, tag, tag_count)``.
     """
-    per_song = song_tag_occurrences(song_tags)
+    counts = F.collect_list(F.struct("tag", "n"))
+    per_song = song_tag_occurrences(song_tags).groupBy("song_id").agg(counts.alias("counts"))
+    # Two plain lists take less room than one list of structs.
+    per_song = per_song.select("song_id", F.col("counts.tag").alias("tag"), F.col("counts.n").alias("n"))
     return (listens.select("user_id", "song_id").join(per_song, "song_id")
+            .select("user_id", "tag", "n").repartition("user_id")
+            .select("user_id", F.inline(F.arrays_zip("tag", "n")))
             .groupBy("user_id", "tag")
             .agg(F.sum("n").cast("bigint").alias("tag_count")))
 
