@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tuneflow.operators.aggregations import user_tag_counts
+from tuneflow.operators.ranking import top_k
 
 
 def _counts(spark):
@@ -20,3 +21,10 @@ def test_tags_are_multiplied_out_after_the_last_shuffle(spark):
     assert "Generate" in plan[:plan.index("Exchange")]
     assert sorted(map(tuple, counts.collect())) == [
         ("u1", "a", 4), ("u1", "b", 5), ("u1", "c", 1), ("u2", "b", 1), ("u2", "c", 1)]
+
+
+def test_the_top_tags_of_a_listener_need_no_shuffle_of_their_own(spark):
+    top = top_k(_counts(spark), ("tag_count", "tag"), 1, group_by=["user_id"])
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan[:plan.index("Exchange")]
+    assert sorted(map(tuple, top.collect())) == [("u1", "b", 5, 1), ("u2", "c", 1, 1)]
