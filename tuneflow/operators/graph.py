@@ -14,8 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tuneflow.operators.ordering import from_numbers, order_numbers, to_numbers
 from tuneflow.session import materialise
 
+SONGS_FROM = 1 << 62  # below zero, where the numbers of songs start
 PART_EDGES = 10_000  # edges of one node that are summed up in one go
 
 
@@ -25,14 +27,18 @@ def connected_components(valid: DataFrame) -> DataFrame:
     ``component`` is the smallest song id (byte order) in the listener's
     connected component.
     """
-    # Marked so that songs and listeners differ and every song sorts before any listener.
-    links = valid.select(F.concat(F.lit("0"), "song_id").alias("a"),
-                         F.concat(F.lit("1"), "user_id").alias("b")).distinct()
-    labels = component_labels(links).where(F.col("node").startswith("1")).select(
-        F.expr("substring(node, 2)").alias("user_id"),
-        F.expr("substring(component, 2)").alias("component"))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_listeners"))
-    return labels.join(sizes, "component").select("user_id", "component", "n_listeners")
+    songs = materialise(order_numbers(valid, "song_id"), "song_numbers")
+    users = materialise(order_numbers(valid, "user_id"), "user_numbers")
+    # Songs get negative numbers, so that each of them sorts before every listener.
+    songs = songs.withColumn("number", F.col("number") - F.lit(SONGS_FROM))
+    links = to_numbers(to_numbers(valid.select("user_id", "song_id"), "song_id", songs),
+                       "user_id", users)
+    labels = component_labels(links.select(F.col("song_id").alias("a"), F.col("user_id").alias("b")))
+    labels = labels.where("node >= 0").select(F.col("node").alias("user_id"), "component")
+    sizes = from_numbers(labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_listeners"))
+                         .withColumn("song_id", F.col("component")), "song_id", songs)
+    return (from_numbers(labels.join(sizes, "component"), "user_id", users)
+            .select("user_id", F.col("song_id").alias("component"), "n_listeners"))
 
 
 def personalised_rank(valid: DataFrame, targets: DataFrame, restart: float = 0.15,
