@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tuneflow.operators import graph
+from tuneflow.operators import graph, profiling
 
 # Made-up plays: u1 and u2 share a song, u3 is on its own.
 PLAYS = [("u1", "s2", 3), ("u1", "s1", 5), ("u2", "s2", 1), ("u2", "s3", 1), ("u2", "s3", 1), ("u3", "s4", 1)]
@@ -23,3 +23,16 @@ def test_components_are_searched_on_numbers(spark, monkeypatch):
     found = sorted(map(tuple, graph.connected_components(_plays(spark)).collect()))
     assert found == [("u1", "s1", 2), ("u2", "s1", 2), ("u3", "s4", 1)]
     assert types == ["bigint", "bigint"]
+
+
+def test_favourite_pairs_are_counted_on_numbers(spark, monkeypatch):
+    cut, types = profiling.top_k, []
+
+    def seen(df, *args, **options):
+        types.append(dict(df.dtypes)["song_id"])
+        return cut(df, *args, **options)
+
+    monkeypatch.setattr(profiling, "top_k", seen)
+    found = sorted(map(tuple, profiling.favourite_song_pairs(_plays(spark)).collect()))
+    assert found == [("s1", "s2", 1, 1), ("s2", "s1", 1, 2), ("s2", "s3", 1, 1), ("s3", "s2", 1, 1)]
+    assert types[-1] == "bigint"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tuneflow.functions.lists import clean_tags
 from tuneflow.functions.text import canonical, spelling
 from tuneflow.operators.joins import join_spread
+from tuneflow.operators.ordering import from_numbers, order_numbers, to_numbers
 from tuneflow.operators.ranking import top_k
 from tuneflow.session import materialise
 
@@ -120,14 +121,18 @@ def favourite_song_pairs(valid: DataFrame, n_favourites: int = 20,
     played rows, so each listener adds at most n(n-1) ordered pairs.
     ``(song_id, other_song_id, together, rank)``.
     """
+    songs = materialise(order_numbers(valid, "song_id"), "song_numbers")
     best = top_k(valid, ("play_count", "song_id"), n_favourites, group_by=["user_id"])
-    favs = best.groupBy("user_id").agg(F.array_distinct(F.collect_list("song_id")).alias("f"))
-    ordered = F.expr("flatten(transform(f, a -> transform(filter(f, b -> b != a), "
-                     "b -> named_struct('a', a, 'b', b))))")
-    together = (favs.select(F.explode(ordered).alias("p"))
-                .groupBy(F.col("p.a").alias("song_id"), F.col("p.b").alias("other_song_id"))
-                .agg(F.count(F.lit(1)).alias("together")))
-    return top_k(together, ("together", "other_song_id"), n_partners, group_by=["song_id"])
+    favs = (to_numbers(best, "song_id", songs)
+            .groupBy("user_id").agg(F.array_distinct(F.collect_list("song_id")).alias("f")))
+    together = (favs.select(F.explode(_unordered_pairs("f")).alias("p"))
+                .groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("together")))
+    both = F.array(F.struct(F.col("a").alias("song_id"), F.col("b").alias("other_song_id")),
+                   F.struct(F.col("b").alias("song_id"), F.col("a").alias("other_song_id")))
+    partners = top_k(together.select("together", F.inline(both)), ("together", "other_song_id"),
+                     n_partners, group_by=["song_id"])
+    return from_numbers(from_numbers(partners, "song_id", songs), "other_song_id", songs).select(
+        "song_id", "other_song_id", "together", "rank")
 
 
 def tag_names(spellings: DataFrame) -> DataFrame:
